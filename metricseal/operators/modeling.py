@@ -262,94 +262,3 @@ def prior_period(revenue_fact: DataFrame) -> DataFrame:
     return cur.join(
         prev, F.add_months(cur["month_start"], -1) == prev["prior_month"], "inner"
     ).select("month_start", "current_net", "prior_net")
-
-
-# DuckDB statements stating the same results over the raw tables, used by the
-# tests as an independent check of the Spark plans.
-FACT_USAGE_SQL = """
-select user_id, cast(event_ts as date) as date_day, 1::integer as is_active,
-       max(storage_bytes) as storage_bytes_day
-from usage_events group by user_id, cast(event_ts as date)
-"""
-
-FACT_REVENUE_SQL = """
-with r as (
-  select subscription_id, period_month,
-         sum(cast(refund_amount as decimal(38,10)))::double as refund_amount
-  from refunds group by subscription_id, period_month)
-select s.subscription_id, s.user_id, s.plan_id, s.period_month as month_start, s.mrr_amount,
-       coalesce(r.refund_amount, 0.0) as refund_amount,
-       s.mrr_amount - coalesce(r.refund_amount, 0.0) as net_amount
-from subscriptions s left join r
-  on s.subscription_id = r.subscription_id and s.period_month = r.period_month
-"""
-
-REFUNDS_BY_PERIOD_SQL = """
-select subscription_id, period_month,
-       sum(cast(refund_amount as decimal(38,10)))::double as refund_amount
-from refunds group by subscription_id, period_month
-"""
-
-SUBSCRIPTION_MONTHS_SQL = f"""
-select subscription_id, user_id, plan_id, month_start as period_month, mrr_amount,
-       refund_amount, net_amount from ({FACT_REVENUE_SQL})
-"""
-
-USER_DAILY_ACTIVITY_SQL = f"""
-select user_id, date_day as event_date, is_active, storage_bytes_day from ({FACT_USAGE_SQL})
-"""
-
-STG_USERS_SQL = "select user_id, signup_date, country, acquisition_channel from users"
-STG_USAGE_EVENTS_SQL = """
-select event_id, user_id, event_ts, cast(event_ts as date) as event_date, event_type, storage_bytes
-from usage_events
-"""
-STG_SUBSCRIPTIONS_SQL = "select subscription_id, user_id, plan_id, period_month, mrr_amount from subscriptions"
-STG_REFUNDS_SQL = "select refund_id, subscription_id, period_month, refund_amount from refunds"
-
-ENTITY_KEYS_SQL = f"""
-select *, cast(user_id as varchar) || '-' || strftime(date_day, '%Y-%m-%d') as usage_row_key
-from ({FACT_USAGE_SQL})
-"""
-
-ACTIVE_USAGE_SQL = f"select * from ({FACT_USAGE_SQL}) where is_active = 1"
-
-
-def calendar_sql(start: dt.date, end: dt.date) -> str:
-    """DuckDB calendar between two dates, end excluded."""
-    return f"""
-select cast(d as date) as date_day, cast(d as date) as day,
-       cast(date_trunc('week', d) as date) as week_start,
-       cast(date_trunc('month', d) as date) as month_start
-from range(date '{start}', date '{end}', interval 1 day) t(d)
-"""
-
-
-def usage_calendar_sql(start: dt.date, end: dt.date) -> str:
-    return f"""
-select f.user_id, f.date_day, f.is_active, f.storage_bytes_day, c.week_start, c.month_start
-from ({FACT_USAGE_SQL}) f join ({calendar_sql(start, end)}) c on f.date_day = c.date_day
-"""
-
-
-def month_alignment_sql(start: dt.date, end: dt.date) -> str:
-    return f"""
-with cal as ({calendar_sql(start, end)}),
-m as (select distinct month_start from cal),
-a as (select cast(date_trunc('month', date_day) as date) as month_start,
-             count(distinct user_id) as active_users
-      from ({FACT_USAGE_SQL}) where is_active = 1 group by 1),
-p as (select month_start, count(distinct user_id) as paying_users
-      from ({FACT_REVENUE_SQL}) group by 1)
-select m.month_start, coalesce(a.active_users, 0)::bigint as active_users,
-       coalesce(p.paying_users, 0)::bigint as paying_users
-from m left join a using (month_start) left join p using (month_start)
-"""
-
-
-PRIOR_PERIOD_SQL = f"""
-with m as (select month_start, sum(cast(net_amount as decimal(38,10)))::double as net
-           from ({FACT_REVENUE_SQL}) group by month_start)
-select c.month_start, c.net as current_net, p.net as prior_net
-from m c join m p on cast(c.month_start - interval 1 month as date) = p.month_start
-"""
