@@ -488,3 +488,48 @@ def evidence_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash every evidence file of a certification run and write MANIFEST.sha256."""
     run = _certification(spark, data_dir)
     return ev.pack_evidence(spark, run.evidence_dir, os.path.join(run.out_dir, "manifest_rows"))
+
+
+# --- scenarios, schedule and streaming ----------------------------------------------
+
+
+def planted_bug_proof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, planted-bug and restored certification runs side by side."""
+    from metricseal.plans.proof import planted_bug_proof as proof
+
+    return proof(
+        spark,
+        _raw(spark, data_dir),
+        _registry(spark, data_dir),
+        _definitions(spark, data_dir),
+        WORKLOAD,
+        workspace_for(spark, data_dir, "proof"),
+    )
+
+
+def daily_certification_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled build, test, certify and pack steps with their outcomes."""
+    from metricseal.plans.daily_run import daily_certification_run as run
+
+    return run(
+        spark,
+        _raw(spark, data_dir),
+        _registry(spark, data_dir),
+        _definitions(spark, data_dir),
+        WORKLOAD,
+        os.path.join(workspace_for(spark, data_dir, "daily"), WORKLOAD.as_of_text),
+    )
+
+
+def streaming_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage fact maintained by a stream over the usage events table."""
+    from metricseal.streaming.usage_daily import run_usage_daily_stream
+
+    out = workspace_for(spark, data_dir, "streaming")
+    return run_usage_daily_stream(
+        spark,
+        data_dir,
+        os.path.join(out, "fct_usage_daily"),
+        os.path.join(out, "progress"),
+        file_pattern="usage_events.parquet",
+    )
