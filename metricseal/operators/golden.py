@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from metricseal.operators.modeling import (
     active_usage,
     month_alignment,
+    monthly_net_revenue,
     prior_period,
     usage_calendar,
 )
@@ -65,10 +66,7 @@ def golden_mau(usage_fact: DataFrame, calendar: DataFrame, start: dt.date, end:
 
 def golden_net_mrr(revenue_fact: DataFrame) -> DataFrame:
     """Net amount summed per stored month_start value (mid-month values stay apart)."""
-    net = revenue_fact.groupBy("month_start").agg(
-        F.sum(F.col("net_amount").cast("decimal(38,10)")).alias("net")
-    )
-    return _series(net, "net_mrr", "month_start", F.col("net"))
+    return _series(monthly_net_revenue(revenue_fact), "net_mrr", "month_start", F.col("net"))
 
 
 def golden_paying_users(revenue_fact: DataFrame) -> DataFrame:

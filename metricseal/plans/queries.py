@@ -256,9 +256,10 @@ def approx_mau(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Target relative standard deviation of the HyperLogLog++ estimate (2^16
-# registers). The promised bound of 2% is five standard deviations.
-APPROX_RSD = 0.004
+# Target relative standard deviation of the HyperLogLog++ estimate. Spark
+# sizes the sketch to 2^16 registers for it, a standard error of about 0.41%,
+# so the promised bound of 2% lies nearly five standard errors out.
+APPROX_RSD = 0.005
 
 
 # --- golden values ---------------------------------------------------------------
