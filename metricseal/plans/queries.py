@@ -447,7 +447,9 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncertified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.uncertified_metrics(_certification(spark, data_dir).certificates)
+    """Metrics that fail certification, published as the owners' alert table."""
+    run = _certification(spark, data_dir)
+    return store(spark, c.uncertified_metrics(run.certificates), os.path.join(run.out_dir, "alerts"))
 
 
 def explain_variance(spark: SparkSession, data_dir: str) -> DataFrame:
