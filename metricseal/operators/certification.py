@@ -351,6 +351,34 @@ def metric_parity_by_period(
     )
 
 
+def period_reconciliation_gate(registry: DataFrame, parity: DataFrame) -> DataFrame:
+    """Gate 'reconciled' judged period by period instead of on totals.
+
+    PASS when every period with both values agrees and no period has a value
+    on one side only; SKIP when no period has both values; FAIL otherwise.
+    Periods where both sides are null are ignored.
+    """
+    s_null, r_null = F.col("semantic_value").isNull(), F.col("reference_value").isNull()
+    per_metric = parity.groupBy("metric").agg(
+        F.count_if(~s_null & ~r_null).alias("compared"),
+        F.count_if(F.col("status") == "FAIL").alias("failed"),
+        F.count_if(s_null != r_null).alias("one_sided"),
+    )
+    rows = registry.select("metric").join(per_metric, "metric", "left")
+    compared = F.coalesce(F.col("compared"), F.lit(0))
+    failed = F.coalesce(F.col("failed"), F.lit(0))
+    one_sided = F.coalesce(F.col("one_sided"), F.lit(0))
+    status = (
+        F.when(compared == 0, F.lit("SKIP"))
+        .when((failed == 0) & (one_sided == 0), F.lit("PASS"))
+        .otherwise(F.lit("FAIL"))
+    )
+    detail = F.format_string(
+        "%d of %d compared periods disagree; %d periods on one side only", failed, compared, one_sided
+    )
+    return rows.select("metric", F.lit("reconciled").alias("name"), status.alias("status"), detail.alias("detail"))
+
+
 def check_freshness(freshness: DataFrame, source: str = USAGE_SOURCE) -> DataFrame:
     """The source's freshness row when it is stale; nothing when fresh or unknown."""
     return freshness.where((F.col("source_name") == source) & ~F.col("is_fresh"))

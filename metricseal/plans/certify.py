@@ -23,7 +23,7 @@ from metricseal.params import CertifyParams
 from metricseal.plans.star_schema import StarSchema, star_schema, store_star_schema
 from metricseal.sources.evidence import write_certificate_json, write_scorecard
 from metricseal.sources.raw import RawTables, metric_catalog
-from metricseal.sources.storage import store
+from metricseal.sources.storage import store, store_many
 
 # The planted definition bug: net revenue sums gross charges, ignoring refunds.
 PLANTED_BUG = {"net_revenue": "mrr_amount"}
@@ -107,27 +107,37 @@ def certify_facts(
     params: CertifyParams,
     out_dir: str,
     overrides: Mapping[str, str] | None = None,
+    by_period: bool = False,
 ) -> Certification:
-    """Certify every registered metric over already stored facts."""
+    """Certify every registered metric over already stored facts.
+
+    With ``by_period`` the reconciliation gate compares every period instead
+    of one total per metric, so errors that cancel across periods fail.
+    """
     usage, revenue = schema.fct_usage_daily, schema.fct_subscription_revenue
     gov_lazy, catalog = governed_series(usage, revenue, registry, definitions, overrides)
-    gov = store(spark, gov_lazy, os.path.join(out_dir, "governed_values"))
-    gold = store(
-        spark,
-        g.golden_values(usage, revenue, schema.dim_date, params.calendar_start, params.calendar_end),
-        os.path.join(out_dir, "golden_values"),
-    )
-    freshness = store(
+    golden = g.golden_values(usage, revenue, schema.dim_date, params.calendar_start, params.calendar_end)
+    fresh = c.source_freshness(c.source_stats(usage, revenue), params.as_of, params.daily_lag_days)
+    stored = store_many(
         spark,
-        c.source_freshness(c.source_stats(usage, revenue), params.as_of, params.daily_lag_days),
-        os.path.join(out_dir, "source_freshness"),
+        {
+            "governed_values": (gov_lazy, os.path.join(out_dir, "governed_values")),
+            "golden_values": (golden, os.path.join(out_dir, "golden_values")),
+            "source_freshness": (fresh, os.path.join(out_dir, "source_freshness")),
+        },
     )
+    gov, gold, freshness = stored["governed_values"], stored["golden_values"], stored["source_freshness"]
     variance = c.metric_variance(registry, mx.governed_totals(gov, catalog), g.golden_totals(gold))
+    if by_period:
+        parity = c.metric_parity_by_period(registry, gov, gold, params.tolerance)
+        reconciled = c.period_reconciliation_gate(registry, parity)
+    else:
+        reconciled = c.reconciliation_gate(registry, variance, params.tolerance)
     certs = c.certificates(
         registry,
         c.governance_gate(registry, catalog),
         c.freshness_gate(registry, freshness, params.monthly_lag_days),
-        c.reconciliation_gate(registry, variance, params.tolerance),
+        reconciled,
         variance,
         params.as_of,
     )
@@ -152,6 +162,7 @@ def certify_metrics(
     params: CertifyParams,
     out_dir: str,
     overrides: Mapping[str, str] | None = None,
+    by_period: bool = False,
 ) -> Certification:
     """Build and store the star schema, certify every metric and write the evidence.
 
@@ -160,7 +171,23 @@ def certify_metrics(
     only (see ``PLANTED_BUG``).
     """
     schema = store_star_schema(spark, star_schema(spark, raw, params), os.path.join(out_dir, "star"))
-    run = certify_facts(spark, schema, registry, definitions, params, out_dir, overrides)
-    write_certificate_json(run.certificates.drop("certified"), os.path.join(run.evidence_dir, "certificates"))
-    write_scorecard(run.scorecard(), os.path.join(run.evidence_dir, "scorecard"))
+    run = certify_facts(spark, schema, registry, definitions, params, out_dir, overrides, by_period)
+    write_evidence(run)
     return run
+
+
+def write_evidence(run: Certification) -> None:
+    """Write the certificate documents and the scorecard as two concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(
+                write_certificate_json,
+                run.certificates.drop("certified"),
+                os.path.join(run.evidence_dir, "certificates"),
+            ),
+            pool.submit(write_scorecard, run.scorecard(), os.path.join(run.evidence_dir, "scorecard")),
+        ]
+        for job in jobs:
+            job.result()

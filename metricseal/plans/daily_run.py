@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from metricseal.operators.certification import uncertified_metrics
 from metricseal.params import CertifyParams
-from metricseal.plans.certify import certify_facts, quality_tables
+from metricseal.plans.certify import certify_facts, quality_tables, write_evidence
 from metricseal.plans.star_schema import star_schema, store_star_schema
 from metricseal.operators import certification as c
 from metricseal.operators import golden as g
 from metricseal.operators.quality import quality_report
-from metricseal.sources.evidence import pack_evidence, write_certificate_json, write_scorecard
+from metricseal.sources.evidence import pack_evidence
 from metricseal.sources.raw import RawTables
 from metricseal.sources.storage import path_exists, read_written, store
 
@@ -84,8 +84,7 @@ def daily_certification_run(
 
     def certify():
         run = certify_facts(spark, stored_schema(), registry, definitions, params, cert_dir)
-        write_certificate_json(run.certificates.drop("certified"), os.path.join(run.evidence_dir, "certificates"))
-        write_scorecard(run.scorecard(), os.path.join(run.evidence_dir, "scorecard"))
+        write_evidence(run)
         alerts = store(spark, uncertified_metrics(run.certificates), os.path.join(run_dir, "alerts"))
         failed = sorted(r.metric for r in alerts.select("metric").limit(100_000).collect())
         return ("failed" if failed else "succeeded"), failed

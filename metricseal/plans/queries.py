@@ -72,7 +72,9 @@ def _evaluator(spark: SparkSession, data_dir: str, overrides=None) -> mx.MetricE
     return mx.MetricEvaluator(defs, {USAGE_SOURCE: usage, REVENUE_SOURCE: revenue})
 
 
-def _certification(spark: SparkSession, data_dir: str, job: str = "certify", overrides=None) -> cert.Certification:
+def _certification(
+    spark: SparkSession, data_dir: str, job: str = "certify", overrides=None, by_period: bool = False
+) -> cert.Certification:
     return cert.certify_metrics(
         spark,
         _raw(spark, data_dir),
@@ -81,6 +83,7 @@ def _certification(spark: SparkSession, data_dir: str, job: str = "certify", ove
         WORKLOAD,
         workspace_for(spark, data_dir, job),
         overrides,
+        by_period,
     )
 
 
@@ -430,6 +433,16 @@ def certify_metrics_planted_bug(spark: SparkSession, data_dir: str) -> DataFrame
     return _certification(spark, data_dir, "certify_planted", cert.PLANTED_BUG).certificates
 
 
+def certify_metrics_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certification whose reconciliation compares every period, not only totals."""
+    return _certification(spark, data_dir, "certify_by_period", by_period=True).certificates
+
+
+def certify_metrics_by_period_planted_bug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-period certification with the planted net revenue bug on the governed side."""
+    return _certification(spark, data_dir, "certify_by_period_planted", cert.PLANTED_BUG, by_period=True).certificates
+
+
 def certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _certification(spark, data_dir).certificates.select(*c.CERTIFICATE_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metricseal.operators import modeling as m
 from metricseal.params import CertifyParams
 from metricseal.sources.raw import RawTables
-from metricseal.sources.storage import store
+from metricseal.sources.storage import store_many
 
 STAR_TABLES = ("dim_user", "dim_date", "dim_plan", "fct_usage_daily", "fct_subscription_revenue")
 
@@ -58,7 +58,7 @@ def star_schema(spark: SparkSession, raw: RawTables, params: CertifyParams) -> S
 
 def store_star_schema(spark: SparkSession, schema: StarSchema, out_dir: str) -> StarSchema:
     """Write the five tables under ``out_dir``, each fully replaced, and scan them back."""
-    stored = {name: store(spark, df, os.path.join(out_dir, name)) for name, df in schema.tables().items()}
+    stored = store_many(spark, {name: (df, os.path.join(out_dir, name)) for name, df in schema.tables().items()})
     return StarSchema(
         **stored,
         stg_users=schema.stg_users,

@@ -79,6 +79,19 @@ def store(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]
     return back.select(*df.columns)
 
 
+def store_many(spark: SparkSession, items: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> dict[str, DataFrame]:
+    """Store several independent tables at once; returns name -> stored scan.
+
+    The writes are submitted as concurrent Spark jobs, so small tables do not
+    wait for each other and the cluster's slots are shared between them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        futures = {name: pool.submit(store, spark, df, path) for name, (df, path) in items.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:
     """Publish ``df`` as the named table ``name`` stored at ``location``.
 

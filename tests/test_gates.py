@@ -149,3 +149,18 @@ def test_parity_by_period_shows_cancelling_errors(spark):
     )
     got = {r.grain_date: r.status for r in c.metric_parity_by_period(reg, gov, gold, 1e-4).collect()}
     assert got == {D(2026, 1, 1): "FAIL", D(2026, 2, 1): "FAIL", D(2026, 3, 1): "SKIP"}
+
+
+def test_period_gate_catches_cancelling_errors(spark):
+    reg = _registry(spark, [("net_mrr", "o", "month", "revenue", "f"), ("dau", "o", "day", "count", "f"), ("none", "o", "day", "count", "f")])
+    parity = spark.createDataFrame(
+        [
+            ("net_mrr", D(2026, 1, 1), 110.0, 100.0, 10.0, "FAIL"),
+            ("net_mrr", D(2026, 2, 1), 90.0, 100.0, -10.0, "FAIL"),
+            ("dau", D(2026, 1, 1), 5.0, 5.0, 0.0, "PASS"),
+            ("dau", D(2026, 1, 2), None, None, None, "SKIP"),
+        ],
+        "metric string, grain_date date, semantic_value double, reference_value double, variance_pct double, status string",
+    )
+    got = {r.metric: r.status for r in c.period_reconciliation_gate(reg, parity).collect()}
+    assert got == {"net_mrr": "FAIL", "dau": "PASS", "none": "SKIP"}
