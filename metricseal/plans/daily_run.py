@@ -25,7 +25,7 @@ from metricseal.operators import golden as g
 from metricseal.operators.quality import quality_report
 from metricseal.sources.evidence import pack_evidence
 from metricseal.sources.raw import RawTables
-from metricseal.sources.storage import path_exists, read_written, store
+from metricseal.sources.storage import path_exists, read_written, store, store_many
 
 STEPS = ("build", "test", "certify", "pack")
 STEP_SCHEMA = "step string, status string, failed_metrics array<string>"
@@ -70,14 +70,15 @@ def daily_certification_run(
         schema = stored_schema()
         usage, revenue = schema.fct_usage_daily, schema.fct_subscription_revenue
         golden = g.golden_values(usage, revenue, schema.dim_date, params.calendar_start, params.calendar_end)
-        gold = store(spark, golden, os.path.join(run_dir, "test", "golden_values"))
-        stats = c.source_stats(usage, revenue)
-        fresh = store(
+        fresh = c.source_freshness(c.source_stats(usage, revenue), params.as_of, params.daily_lag_days)
+        stored = store_many(
             spark,
-            c.source_freshness(stats, params.as_of, params.daily_lag_days),
-            os.path.join(run_dir, "test", "source_freshness"),
+            {
+                "golden_values": (golden, os.path.join(run_dir, "test", "golden_values")),
+                "source_freshness": (fresh, os.path.join(run_dir, "test", "source_freshness")),
+            },
         )
-        report = quality_report(quality_tables(schema, gold, fresh))
+        report = quality_report(quality_tables(schema, stored["golden_values"], stored["source_freshness"]))
         report = store(spark, report, os.path.join(run_dir, "test", "quality_report"))
         failing = report.where(F.col("failures") > 0).count()
         return ("failed" if failing else "succeeded"), []

@@ -7,6 +7,7 @@ same tables in all three runs, while governed net revenue changes.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,16 @@ def planted_bug_proof(
     total data-check failures of that run and the diagnosed cause.
 
     The restored run passes no override, so it certifies with the definitions
-    exactly as stored.
+    exactly as stored. The three runs are independent and are submitted as
+    concurrent Spark jobs.
     """
-    frames = []
-    for run_name, overrides in RUNS:
+
+    def one(run_name: str, overrides) -> DataFrame:
         run = certify_metrics(spark, raw, registry, definitions, params, os.path.join(out_dir, run_name), overrides)
-        failures = F.broadcast(total_failures(run.quality_report()).withColumn("_one", F.lit(1)))
+        report = store(spark, run.quality_report(), os.path.join(run.out_dir, "quality_report"))
+        failures = F.broadcast(total_failures(report).withColumn("_one", F.lit(1)))
         reconciled = F.filter("gates", lambda g: g["name"] == "reconciled")[0]["status"]
-        rows = (
+        return (
             run.certificates.select("metric", "certified", reconciled.alias("reconciled_status"))
             .join(run.explain().select("metric", "cause"), "metric", "left")
             .withColumn("_one", F.lit(1))
@@ -54,5 +57,7 @@ def planted_bug_proof(
                 "cause",
             )
         )
-        frames.append(rows)
+
+    with ThreadPoolExecutor(max_workers=len(RUNS)) as pool:
+        frames = [f.result() for f in [pool.submit(one, name, overrides) for name, overrides in RUNS]]
     return store(spark, reduce(DataFrame.unionByName, frames), os.path.join(out_dir, "proof"))

@@ -24,11 +24,13 @@ from metricseal.operators import modeling as m
 from metricseal.operators import quality as q
 from metricseal.params import CertifyParams
 from metricseal.plans import certify as cert
-from metricseal.plans.star_schema import StarSchema, build_star_schema as _build_star, star_schema
+from metricseal.plans.star_schema import StarSchema, star_schema, store_star_schema
+from metricseal.plans.star_schema import build_star_schema as _build_star
 from metricseal.sources import evidence as ev
 from metricseal.sources import raw as rw
 from metricseal.sources.layout import clustered_write as _clustered_write, read_clustered
-from metricseal.sources.storage import materialize as _materialize, store, workspace_for
+from metricseal.sources.storage import materialize as _materialize
+from metricseal.sources.storage import store, store_many, workspace_for
 
 WORKLOAD = CertifyParams(
     as_of=dt.date(2026, 3, 31),
@@ -378,21 +380,18 @@ def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declared checks over the stored star schema, written as a table."""
     out = workspace_for(spark, data_dir, "quality")
-    from metricseal.plans.star_schema import store_star_schema
-
     schema = store_star_schema(spark, _schema(spark, data_dir), os.path.join(out, "star"))
     usage, revenue = schema.fct_usage_daily, schema.fct_subscription_revenue
-    gold = store(
-        spark,
-        g.golden_values(usage, revenue, schema.dim_date, WORKLOAD.calendar_start, WORKLOAD.calendar_end),
-        os.path.join(out, "golden_values"),
-    )
-    fresh = store(
+    golden = g.golden_values(usage, revenue, schema.dim_date, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
+    fresh = c.source_freshness(c.source_stats(usage, revenue), WORKLOAD.as_of, WORKLOAD.daily_lag_days)
+    stored = store_many(
         spark,
-        c.source_freshness(c.source_stats(usage, revenue), WORKLOAD.as_of, WORKLOAD.daily_lag_days),
-        os.path.join(out, "source_freshness"),
+        {
+            "golden_values": (golden, os.path.join(out, "golden_values")),
+            "source_freshness": (fresh, os.path.join(out, "source_freshness")),
+        },
     )
-    report = q.quality_report(cert.quality_tables(schema, gold, fresh))
+    report = q.quality_report(cert.quality_tables(schema, stored["golden_values"], stored["source_freshness"]))
     return store(spark, report, os.path.join(out, "quality_report"))
 
 

@@ -103,6 +103,16 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, location: str) ->
     return spark.table(name).select(*df.columns)
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish ``df`` as a session view named ``name``, replacing an earlier one.
+
+    A view is evaluated when it is read, the counterpart of a published table
+    for staging steps that need no storage of their own.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

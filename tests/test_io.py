@@ -76,3 +76,11 @@ def test_manifest_changes_with_a_byte(spark):
     assert first[1].sha256 != second[1].sha256 and first[0].sha256 == second[0].sha256
     lines = spark.read.text(os.path.join(folder, ev.MANIFEST_NAME)).collect()
     assert sorted(r.value for r in lines) == sorted(f"{r.sha256}  {r.file}" for r in second)
+
+
+def test_publish_view_replaces(spark):
+    from metricseal.sources.storage import publish_view
+
+    publish_view(spark.createDataFrame([(1,)], "k int"), "published_test_view")
+    back = publish_view(spark.createDataFrame([(2,), (3,)], "k int"), "published_test_view")
+    assert sorted(r.k for r in back.collect()) == [2, 3]
