@@ -336,7 +336,7 @@ def metric_parity_by_period(
     registry: DataFrame, governed: DataFrame, golden: DataFrame, tolerance: float
 ) -> DataFrame:
     """Governed against golden per metric and period, so errors that cancel in totals show."""
-    reg = F.broadcast(registry.select("metric", "kind"))
+    reg = registry.select("metric", "kind")
     gov = governed.select("metric", F.col("metric_time").alias("grain_date"), F.col("value").alias("semantic_value"))
     gold = golden.select("metric", "grain_date", "reference_value")
     both = gov.join(gold, ["metric", "grain_date"], "full").join(reg, "metric", "inner")

@@ -72,10 +72,24 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows with a non-null key that no parent row holds, repeats kept."""
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-null child keys that no parent row holds.
+
+    Child keys are deduplicated map-side first, so a key that holds a third of
+    all child rows reaches the shuffle as one row per task.
+    """
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti").select(*child.columns)
+    return child.select(column).where(F.col(column).isNotNull()).distinct().join(keys, column, "left_anti")
+
+
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Child rows with a non-null key that no parent row holds, repeats kept.
+
+    The rows are found by a semi-join with the orphan keys. That key set is
+    usually small, so adaptive execution broadcasts it after measuring, and
+    the child rows are then filtered where they lie instead of being shuffled.
+    """
+    return child.join(orphan_keys(child, column, parent, parent_column), column, "left_semi").select(*child.columns)
 
 
 def relationship_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -104,14 +118,16 @@ def unmatched_refunds(staged_refunds: DataFrame, staged_subscriptions: DataFrame
         .distinct()
         .withColumn("has_charge", F.lit(True))
     )
-    unmatched = staged_refunds.join(charge_keys, ["subscription_id", "period_month"], "left_anti")
-    return unmatched.join(charge_ids, "subscription_id", "left").select(
-        "refund_id",
-        "subscription_id",
-        "period_month",
-        "refund_amount",
-        F.when(F.col("has_charge"), "other_month").otherwise("no_charge").alias("reason"),
+    cols = ["refund_id", "subscription_id", "period_month", "refund_amount"]
+    # A refund without a subscription id matches nothing; it bypasses the
+    # joins, so that many null ids never pile up in one shuffle partition.
+    no_id = staged_refunds.where(F.col("subscription_id").isNull()).select(*cols, F.lit("no_charge").alias("reason"))
+    with_id = staged_refunds.where(F.col("subscription_id").isNotNull())
+    unmatched = with_id.join(charge_keys, ["subscription_id", "period_month"], "left_anti")
+    reasoned = unmatched.join(charge_ids, "subscription_id", "left").select(
+        *cols, F.when(F.col("has_charge"), "other_month").otherwise("no_charge").alias("reason")
     )
+    return reasoned.unionByName(no_id)
 
 
 def expected_revenue_rows(staged_subscriptions: DataFrame, staged_refunds: DataFrame) -> DataFrame:
