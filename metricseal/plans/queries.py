@@ -424,7 +424,7 @@ def reconciliation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end certification; the stored certificates with checksum and certified."""
-    return _certification(spark, data_dir).certificates
+    return _certification(spark, data_dir, "certify_metrics").certificates
 
 
 def certify_metrics_planted_bug(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,34 +443,34 @@ def certify_metrics_by_period_planted_bug(spark: SparkSession, data_dir: str) ->
 
 
 def certificates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _certification(spark, data_dir).certificates.select(*c.CERTIFICATE_COLUMNS)
+    return _certification(spark, data_dir, "certificates").certificates.select(*c.CERTIFICATE_COLUMNS)
 
 
 def certificate_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _certification(spark, data_dir).certificates.select("metric", "checksum")
+    return _certification(spark, data_dir, "certificate_checksum").certificates.select("metric", "checksum")
 
 
 def certified_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _certification(spark, data_dir).certificates.select("metric", "certified")
+    return _certification(spark, data_dir, "certified_status").certificates.select("metric", "certified")
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _certification(spark, data_dir).scorecard()
+    return _certification(spark, data_dir, "scorecard").scorecard()
 
 
 def uncertified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that fail certification, published as the owners' alert table."""
-    run = _certification(spark, data_dir)
+    run = _certification(spark, data_dir, "uncertified_metrics")
     return store(spark, c.uncertified_metrics(run.certificates), os.path.join(run.out_dir, "alerts"))
 
 
 def explain_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _certification(spark, data_dir).explain()
+    return _certification(spark, data_dir, "explain_variance").explain()
 
 
 def metric_parity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-period parity of governed and golden values, written as a table."""
-    run = _certification(spark, data_dir)
+    run = _certification(spark, data_dir, "metric_parity_by_period")
     parity = c.metric_parity_by_period(run.registry, run.governed_values, run.golden_values, WORKLOAD.tolerance)
     return store(spark, parity, os.path.join(run.out_dir, "metric_parity_by_period"))
 
@@ -495,13 +495,13 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def certificate_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certificates read back from their JSON documents."""
-    run = _certification(spark, data_dir)
+    run = _certification(spark, data_dir, "certificate_json")
     return ev.read_certificate_json(spark, os.path.join(run.evidence_dir, "certificates"))
 
 
 def evidence_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash every evidence file of a certification run and write MANIFEST.sha256."""
-    run = _certification(spark, data_dir)
+    run = _certification(spark, data_dir, "evidence_manifest")
     return ev.pack_evidence(spark, run.evidence_dir, os.path.join(run.out_dir, "manifest_rows"))
 
 

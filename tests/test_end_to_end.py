@@ -120,3 +120,16 @@ def test_daily_run_stops_after_failed_checks(spark, data_root):
     raw, registry, definitions = _inputs(spark, folder)
     rows = daily_certification_run(spark, raw, registry, definitions, WORKLOAD, tempfile.mkdtemp(prefix="metricseal-daily-")).collect()
     assert [(r.step, r.status) for r in rows] == [("build", "succeeded"), ("test", "failed"), ("certify", "skipped"), ("pack", "skipped")]
+
+
+def test_checksums_do_not_depend_on_partitioning(spark, sf001):
+    from metricseal.plans import queries as q
+
+    first = {r.metric: r.checksum for r in q.certify_metrics(spark, sf001).collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = {r.metric: r.checksum for r in q.certificate_checksum(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert first == second and len(first) == 8
