@@ -65,9 +65,10 @@ def merge_usage_events(spark: SparkSession, fact_path: str, events: DataFrame) -
     merged = _combine(touched.select(*FACT_COLUMNS).unionByName(delta.select(*FACT_COLUMNS)))
     staging = scratch_dir(spark, "usage-merge")
     clustered_write(merged, staging, CLUSTER, "date_day")
+    # The staged files are already split by day and sorted, so swapping them in
+    # needs only a local sort, not another shuffle.
     (
         read_fact(spark, staging)
-        .repartitionByRange(*CLUSTER)
         .sortWithinPartitions(*CLUSTER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
