@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.functions.columns import EXACT_TYPE
+from metricseal.functions.columns import EXACT_TYPE, period_start
 
 # The calendar is generated from two dates, so its size is known without
 # looking at any data. Up to this many days it is broadcast to joins.
@@ -243,6 +243,20 @@ def month_alignment(calendar: DataFrame, usage_fact: DataFrame, revenue_fact: Da
     )
 
 
+def approx_distinct_by_period(
+    df: DataFrame, time_column: str, key: str, grain: str, period_name: str, lg_k: int = 16
+) -> DataFrame:
+    """Estimated distinct non-null ``key`` values per period, from HLL sketches.
+
+    Sketches are built per task and merged, so the shuffle carries one small
+    sketch per period and task however many rows or repeated keys there are.
+    A period whose keys are all null estimates exactly 0.
+    """
+    return df.groupBy(period_start(time_column, grain).alias(period_name)).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("approx_distinct")
+    )
+
+
 def monthly_net_revenue(revenue_fact: DataFrame) -> DataFrame:
     """Exact sum of net_amount per stored month_start value."""
     return revenue_fact.groupBy("month_start").agg(

@@ -249,22 +249,20 @@ def metric_view_net_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_mau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly active users estimated by HyperLogLog++ within 2% relative error.
+    """Monthly active users estimated by an HLL sketch within 2% relative error.
 
     Distinct users of a month are the same over the events as over the user-day
     fact, so the estimate reads the events directly: one scan, sketches merged
     map-side, and no shuffle of user-days.
     """
     events = _schema(spark, data_dir).stg_usage_events
-    return events.groupBy(F.trunc("event_date", "month").alias("month_start")).agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("approx_active_users")
-    )
+    estimate = m.approx_distinct_by_period(events, "event_date", "user_id", "month", "month_start", APPROX_LG_K)
+    return estimate.withColumnRenamed("approx_distinct", "approx_active_users")
 
 
-# Target relative standard deviation of the HyperLogLog++ estimate. Spark
-# sizes the sketch to 2^16 registers for it, a standard error of about 0.41%,
-# so the promised bound of 2% lies nearly five standard errors out.
-APPROX_RSD = 0.005
+# Sketch size of the estimate: 2^16 buckets, a relative standard error of
+# about 0.41%, so the promised bound of 2% lies nearly five standard errors out.
+APPROX_LG_K = 16
 
 
 # --- golden values ---------------------------------------------------------------

@@ -128,3 +128,15 @@ def test_totals_skip_nulls_and_empty_series_is_null(spark):
     catalog = spark.createDataFrame([("a",), ("b",), ("c",)], "metric string")
     got = {r.metric: r.semantic_value for r in mx.governed_totals(values, catalog).collect()}
     assert got == {"a": 0.3, "b": None, "c": None}
+
+
+def test_approx_distinct_within_bound_and_zero_for_null_only(spark):
+    from metricseal.operators.modeling import approx_distinct_by_period
+
+    rows = [(u, D(2026, 1, 1 + u % 28)) for u in range(20000)] + [(u % 50, D(2026, 2, 3)) for u in range(500)]
+    rows += [(None, D(2026, 3, 4)), (None, D(2026, 3, 5))]
+    df = spark.createDataFrame(rows, "user_id bigint, d date")
+    got = {r.month_start: r.approx_distinct for r in approx_distinct_by_period(df, "d", "user_id", "month", "month_start").collect()}
+    assert abs(got[D(2026, 1, 1)] - 20000) / 20000 <= 0.02
+    assert abs(got[D(2026, 2, 1)] - 50) / 50 <= 0.02
+    assert got[D(2026, 3, 1)] == 0.0
