@@ -32,7 +32,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"metricseal-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"metricseal-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = COMMANDS[args.command](spark, args.data_dir)
     result.show(100, truncate=False)
     if args.command in ("certify", "certify-planted"):
