@@ -133,3 +133,14 @@ def test_checksums_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second and len(first) == 8
+
+
+def test_stray_definition_fails_governance_everywhere(spark, clean_dir):
+    raw, registry, definitions = _inputs(spark, clean_dir)
+    stray = definitions.where(F.col("metric") == "dau").withColumn("metric", F.lit("rogue_metric"))
+    run = cert.certify_metrics(
+        spark, raw, registry, definitions.unionByName(stray), WORKLOAD, tempfile.mkdtemp(prefix="metricseal-run-")
+    )
+    rows = run.certificates.collect()
+    assert len(rows) == 8
+    assert all(not r.certified and r.gates[0].status == "FAIL" and "rogue_metric" in r.gates[0].detail for r in rows)

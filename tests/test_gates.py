@@ -164,3 +164,13 @@ def test_period_gate_catches_cancelling_errors(spark):
     )
     got = {r.metric: r.status for r in c.period_reconciliation_gate(reg, parity).collect()}
     assert got == {"net_mrr": "FAIL", "dau": "PASS", "none": "SKIP"}
+
+
+def test_empty_fact_null_lag_fails_both_gates(spark):
+    reg = _registry(spark, [("d", "o", "day", "count", "f"), ("m", "o", "month", "revenue", "f")])
+    fr = _freshness(
+        spark,
+        [("fct_usage_daily", None, 0, None, None), ("fct_subscription_revenue", None, 0, None, None)],
+    )
+    got = {r.metric: r.status for r in c.freshness_gate(reg, fr, 31).collect()}
+    assert got == {"d": "FAIL", "m": "FAIL"}
