@@ -47,9 +47,20 @@ def _distinct_users(df: DataFrame, period: str) -> DataFrame:
     return df.groupBy(period).agg(F.count_distinct("user_id").alias("n"))
 
 
+def _active_days(usage_fact: DataFrame) -> DataFrame:
+    """Per active day: distinct users and stored bytes summed as integers.
+
+    Daily users and daily storage share this one aggregate, so a plan holding
+    both scans and shuffles the usage fact once for them.
+    """
+    return active_usage(usage_fact).groupBy("date_day").agg(
+        F.count_distinct("user_id").alias("n"), F.sum("storage_bytes_day").alias("b")
+    )
+
+
 def golden_dau(usage_fact: DataFrame) -> DataFrame:
     """Distinct active users per day, with no calendar filter."""
-    return _series(_distinct_users(active_usage(usage_fact), "date_day"), "dau", "date_day", F.col("n"))
+    return _series(_active_days(usage_fact), "dau", "date_day", F.col("n"))
 
 
 def golden_wau(usage_fact: DataFrame, calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -100,8 +111,7 @@ def golden_net_revenue_mom(revenue_fact: DataFrame) -> DataFrame:
 
 def golden_storage_gb(usage_fact: DataFrame) -> DataFrame:
     """Active stored bytes per day, summed as integers, in units of 1e9 bytes."""
-    total = active_usage(usage_fact).groupBy("date_day").agg(F.sum("storage_bytes_day").alias("b"))
-    return _series(total, "storage_gb_active", "date_day", F.col("b") / F.lit(1e9))
+    return _series(_active_days(usage_fact), "storage_gb_active", "date_day", F.col("b") / F.lit(1e9))
 
 
 def golden_values(
