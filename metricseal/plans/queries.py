@@ -98,10 +98,12 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The governance registry as stored: owner, grain, comparison kind and definition file per metric."""
     return _registry(spark, data_dir)
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct metric names that have a definition: the governed set compared with the registry."""
     return rw.metric_catalog(_definitions(spark, data_dir))
 
 
@@ -109,18 +111,22 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw users with a typed sign-up date and nothing else changed."""
     return _schema(spark, data_dir).stg_users
 
 
 def stg_usage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage events with typed event time and its calendar date; events outside the calendar stay."""
     return _schema(spark, data_dir).stg_usage_events
 
 
 def stg_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly charges with typed period and amount; the period is not truncated."""
     return _schema(spark, data_dir).stg_subscriptions
 
 
 def stg_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds with typed period and amount, unmatched ones included."""
     return _schema(spark, data_dir).stg_refunds
 
 
@@ -131,6 +137,7 @@ def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user and day: active, with the day's peak stored bytes."""
     return m.user_daily_activity(_schema(spark, data_dir).stg_usage_events)
 
 
@@ -141,10 +148,12 @@ def fct_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refunds_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds summed per charge and month, ready to join without multiplying charges."""
     return m.refunds_by_period(_schema(spark, data_dir).stg_refunds)
 
 
 def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charge netted by the refunds of the same charge and month."""
     s = _schema(spark, data_dir)
     return m.subscription_months(s.stg_subscriptions, m.refunds_by_period(s.stg_refunds))
 
@@ -156,24 +165,29 @@ def fct_subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage fact with its composite key: user id, a dash and the day."""
     return m.usage_row_key(_facts(spark, data_dir)[0])
 
 
 def active_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage fact's active user-days, as the golden side reads them."""
     return m.active_usage(_facts(spark, data_dir)[0])
 
 
 def usage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage rows inside the calendar with their week and month start."""
     s = _schema(spark, data_dir)
     return m.usage_calendar(s.fct_usage_daily, s.dim_date, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
 
 
 def month_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and paying users for every calendar month, zero where absent."""
     s = _schema(spark, data_dir)
     return m.month_alignment(s.dim_date, s.fct_usage_daily, s.fct_subscription_revenue)
 
 
 def prior_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored revenue month paired with the month one calendar month earlier."""
     return m.prior_period(_facts(spark, data_dir)[1])
 
 
@@ -190,34 +204,42 @@ def _one(spark: SparkSession, data_dir: str, metric: str, grain: str, overrides=
 
 
 def dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed daily active users, evaluated from the metric definitions."""
     return _one(spark, data_dir, "dau", "day")
 
 
 def wau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed weekly active users per Monday-based calendar week."""
     return _one(spark, data_dir, "wau", "week")
 
 
 def mau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed monthly active users."""
     return _one(spark, data_dir, "mau", "month")
 
 
 def storage_gb_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed active storage per day in units of 1e9 bytes."""
     return _one(spark, data_dir, "storage_gb_active", "day")
 
 
 def paying_users_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed paying users per calendar month, fully refunded charges included."""
     return _one(spark, data_dir, "paying_users_monthly", "month")
 
 
 def paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed paid conversion: paying users over monthly active users."""
     return _one(spark, data_dir, "paid_conversion", "month")
 
 
 def net_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed net monthly recurring revenue: charges minus matched refunds."""
     return _one(spark, data_dir, "net_mrr", "month")
 
 
 def net_revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed month-over-month ratio of net revenue, by calendar offset."""
     return _one(spark, data_dir, "net_revenue_mom", "month")
 
 
@@ -227,12 +249,14 @@ def net_mrr_gross_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every defined metric's governed series at its registry grain, in one long table."""
     usage, revenue = _facts(spark, data_dir)
     values, _ = cert.governed_series(usage, revenue, _registry(spark, data_dir), _definitions(spark, data_dir))
     return values
 
 
 def governed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One governed total per defined metric, the governed side of reconciliation."""
     usage, revenue = _facts(spark, data_dir)
     values, catalog = cert.governed_series(
         usage, revenue, _registry(spark, data_dir), _definitions(spark, data_dir)
@@ -241,10 +265,12 @@ def governed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_view_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage metric view: active users and active storage per day in one pass."""
     return mx.active_users_view(_facts(spark, data_dir)[0])
 
 
 def metric_view_net_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue metric view: net MRR per stored revenue month."""
     return mx.net_mrr_view(_facts(spark, data_dir)[1])
 
 
@@ -274,37 +300,45 @@ def _golden_inputs(spark: SparkSession, data_dir: str):
 
 
 def golden_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden daily active users, derived without the metric definitions."""
     return g.golden_dau(_facts(spark, data_dir)[0])
 
 
 def golden_wau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden weekly active users, counting only days inside the calendar."""
     u, _, cal = _golden_inputs(spark, data_dir)
     return g.golden_wau(u, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
 
 
 def golden_mau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden monthly active users, counting only days inside the calendar."""
     u, _, cal = _golden_inputs(spark, data_dir)
     return g.golden_mau(u, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
 
 
 def golden_net_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden net MRR per stored revenue month."""
     return g.golden_net_mrr(_facts(spark, data_dir)[1])
 
 
 def golden_paying_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden paying users per stored revenue month."""
     return g.golden_paying_users(_facts(spark, data_dir)[1])
 
 
 def golden_paid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden paid conversion for every calendar month."""
     u, r, cal = _golden_inputs(spark, data_dir)
     return g.golden_paid_conversion(cal, u, r)
 
 
 def golden_net_revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden month-over-month net revenue ratio; no row without a predecessor month."""
     return g.golden_net_revenue_mom(_facts(spark, data_dir)[1])
 
 
 def golden_storage_gb(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden active storage per day in units of 1e9 bytes."""
     return g.golden_storage_gb(_facts(spark, data_dir)[0])
 
 
@@ -316,11 +350,13 @@ def golden_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def golden_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One golden total per metric, the golden side of reconciliation."""
     u, r, cal = _golden_inputs(spark, data_dir)
     return g.golden_totals(g.golden_values(u, r, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end))
 
 
 def refund_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds carried by the revenue fact, used to recognise unsubtracted refunds."""
     return g.refund_total(_facts(spark, data_dir)[1])
 
 
@@ -328,14 +364,17 @@ def refund_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged usage rows with a missing user id; the check passes when there are none."""
     return q.check_not_null(_schema(spark, data_dir).stg_usage_events, "user_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids held by more than one row, with their row counts."""
     return q.check_unique(_schema(spark, data_dir).stg_usage_events, "event_id")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged usage rows whose user id has no user."""
     s = _schema(spark, data_dir)
     return q.check_relationships(s.stg_usage_events, "user_id", s.stg_users, "user_id")
 
@@ -346,6 +385,7 @@ def _freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest date and row count of both facts."""
     return c.source_stats(*_facts(spark, data_dir))
 
 
@@ -356,10 +396,12 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usage fact's freshness row when it is stale."""
     return c.check_freshness(_freshness(spark, data_dir))
 
 
 def check_expected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows where the revenue fact's refund netting differs from a recomputation from raw rows."""
     s = _schema(spark, data_dir)
     actual = s.fct_subscription_revenue.select("subscription_id", "month_start", "refund_amount", "net_amount")
     expected = q.expected_revenue_rows(s.stg_subscriptions, s.stg_refunds)
@@ -367,10 +409,12 @@ def check_expected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_usage_dates_in_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage fact rows outside the calendar, which golden weekly and monthly counts drop."""
     return q.check_usage_dates_in_calendar(_facts(spark, data_dir)[0], WORKLOAD.calendar_start, WORKLOAD.calendar_end)
 
 
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that count nowhere because no charge has their subscription and month."""
     s = _schema(spark, data_dir)
     return q.unmatched_refunds(s.stg_refunds, s.stg_subscriptions)
 
@@ -405,18 +449,22 @@ def _variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate 'governed': registered and defined metric names must be the same set."""
     return c.governance_gate(_registry(spark, data_dir), rw.metric_catalog(_definitions(spark, data_dir)))
 
 
 def freshness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate 'fresh' per registered metric."""
     return c.freshness_gate(_registry(spark, data_dir), _freshness(spark, data_dir), WORKLOAD.monthly_lag_days)
 
 
 def variance_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Governed and golden totals with their percent variance, per registered metric."""
     return _variance(spark, data_dir)
 
 
 def reconciliation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate 'reconciled' per registered metric, on totals."""
     return c.reconciliation_gate(_registry(spark, data_dir), _variance(spark, data_dir), WORKLOAD.tolerance)
 
 
@@ -441,18 +489,22 @@ def certify_metrics_by_period_planted_bug(spark: SparkSession, data_dir: str) ->
 
 
 def certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One certificate per registered metric: gates, values and as-of date."""
     return _certification(spark, data_dir, "certificates").certificates.select(*c.CERTIFICATE_COLUMNS)
 
 
 def certificate_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tamper-evident SHA-256 checksum of each certificate."""
     return _certification(spark, data_dir, "certificate_checksum").certificates.select("metric", "checksum")
 
 
 def certified_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each metric is certified: all three gates PASS."""
     return _certification(spark, data_dir, "certified_status").certificates.select("metric", "certified")
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The certification scorecard: status, variance and short checksum per metric."""
     return _certification(spark, data_dir, "scorecard").scorecard()
 
 
@@ -463,6 +515,7 @@ def uncertified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each metric's mismatch."""
     return _certification(spark, data_dir, "explain_variance").explain()
 
 
