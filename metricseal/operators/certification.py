@@ -8,7 +8,6 @@ collected to the driver on the way to a certificate.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -383,6 +382,3 @@ def check_freshness(freshness: DataFrame, source: str = USAGE_SOURCE) -> DataFra
     """The source's freshness row when it is stale; nothing when fresh or unknown."""
     return freshness.where((F.col("source_name") == source) & ~F.col("is_fresh"))
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

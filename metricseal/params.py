@@ -29,6 +29,3 @@ class CertifyParams:
     def as_of_text(self) -> str:
         return self.as_of.isoformat()
 
-
-# Grain names used by the registry and by metric evaluation.
-GRAINS = ("day", "week", "month")
