@@ -119,7 +119,12 @@ class MetricEvaluator:
         self._series: dict[tuple[str, str], DataFrame] = {}
 
     def _bucket(self, source: str, time_column: str, grain: str) -> DataFrame:
-        """One aggregate holding every simple measure of a source at a grain."""
+        """Every simple measure of a source at a grain, from one aggregate.
+
+        The aggregate is unpivoted to ``(metric_time, slot, value)``. Each
+        series filters that long table, so all series of the bucket keep the
+        same aggregate underneath and Spark computes it, and its shuffle, once.
+        """
         key = (source, time_column, grain)
         if key not in self._buckets:
             members = [
@@ -129,7 +134,10 @@ class MetricEvaluator:
             ]
             aggs = [_aggregate(d.agg, F.expr(d.measure_expr)).alias(_slot(d.metric)) for d in members]
             df = self.sources[source]
-            self._buckets[key] = df.groupBy(period_start(time_column, grain).alias("metric_time")).agg(*aggs)
+            wide = df.groupBy(period_start(time_column, grain).alias("metric_time")).agg(*aggs)
+            self._buckets[key] = wide.unpivot(
+                ["metric_time"], [_slot(d.metric) for d in members], "slot", "value"
+            )
         return self._buckets[key]
 
     def series(self, metric: str, grain: str) -> DataFrame:
@@ -143,9 +151,8 @@ class MetricEvaluator:
         if d.metric_type == "simple":
             if d.source_model not in self.sources:
                 raise KeyError(f"metric {metric!r} reads unknown source {d.source_model!r}")
-            out = self._bucket(d.source_model, d.time_column, grain).select(
-                "metric_time", F.col(_slot(metric)).alias("value")
-            )
+            bucket = self._bucket(d.source_model, d.time_column, grain)
+            out = bucket.where(F.col("slot") == _slot(metric)).select("metric_time", "value")
         elif d.metric_type == "ratio":
             num = self.series(d.numerator, grain).withColumnRenamed("value", "num")
             den = self.series(d.denominator, grain).withColumnRenamed("value", "den")
