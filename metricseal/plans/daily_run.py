@@ -87,7 +87,9 @@ def daily_certification_run(
         run = certify_facts(spark, stored_schema(), registry, definitions, params, cert_dir)
         write_evidence(run)
         alerts = store(spark, uncertified_metrics(run.certificates), os.path.join(run_dir, "alerts"))
-        failed = sorted(r.metric for r in alerts.select("metric").limit(100_000).collect())
+        # One row per registered metric at most; the registry's size was checked
+        # when its grains were read.
+        failed = sorted(r.metric for r in alerts.select("metric").collect())
         return ("failed" if failed else "succeeded"), failed
 
     def pack():
