@@ -48,23 +48,15 @@ def _distinct_users(df: DataFrame, period: str) -> DataFrame:
 
 
 def _active_days(usage_fact: DataFrame) -> DataFrame:
-    """Golden daily users and daily storage as one long table.
-
-    Both come from a single aggregate per active day, unpivoted, so a plan
-    holding both series scans and shuffles the usage fact once for them.
-    """
-    daily = active_usage(usage_fact).groupBy("date_day").agg(
-        F.count_distinct("user_id").cast("double").alias("dau"),
-        (F.sum("storage_bytes_day") / F.lit(1e9)).alias("storage_gb_active"),
-    )
-    return daily.unpivot(["date_day"], ["dau", "storage_gb_active"], "metric", "reference_value").select(
-        "metric", F.col("date_day").alias("grain_date"), "reference_value"
+    """Per active day: distinct users and stored bytes summed as integers."""
+    return active_usage(usage_fact).groupBy("date_day").agg(
+        F.count_distinct("user_id").alias("n"), F.sum("storage_bytes_day").alias("b")
     )
 
 
 def golden_dau(usage_fact: DataFrame) -> DataFrame:
     """Distinct active users per day, with no calendar filter."""
-    return _active_days(usage_fact).where(F.col("metric") == "dau")
+    return _series(_active_days(usage_fact), "dau", "date_day", F.col("n"))
 
 
 def golden_wau(usage_fact: DataFrame, calendar: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -115,7 +107,7 @@ def golden_net_revenue_mom(revenue_fact: DataFrame) -> DataFrame:
 
 def golden_storage_gb(usage_fact: DataFrame) -> DataFrame:
     """Active stored bytes per day, summed as integers, in units of 1e9 bytes."""
-    return _active_days(usage_fact).where(F.col("metric") == "storage_gb_active")
+    return _series(_active_days(usage_fact), "storage_gb_active", "date_day", F.col("b") / F.lit(1e9))
 
 
 def golden_values(

@@ -4,9 +4,11 @@ A definition row says *what* a metric is (a measure aggregated over a fact by
 period, a ratio of two metrics, or a formula over time-shifted metrics). This
 module turns each row into a ``groupBy().agg()`` plan at a requested grain.
 
-Simple metrics that read the same fact at the same grain are evaluated in one
-aggregation, so the usage fact is scanned once per grain rather than once per
-metric. Metric series are long tables ``(metric_time, value)``.
+Simple metrics that read the same fact at the same grain are declared as one
+aggregation; Catalyst then prunes it to the measures each series uses, and
+identical series (net revenue under both net MRR and its month-over-month
+ratio) are computed once and reused. Metric series are long tables
+``(metric_time, value)``.
 """
 
 from __future__ import annotations
@@ -119,11 +121,10 @@ class MetricEvaluator:
         self._series: dict[tuple[str, str], DataFrame] = {}
 
     def _bucket(self, source: str, time_column: str, grain: str) -> DataFrame:
-        """Every simple measure of a source at a grain, from one aggregate.
+        """One aggregate declaring every simple measure of a source at a grain.
 
-        The aggregate is unpivoted to ``(metric_time, slot, value)``. Each
-        series filters that long table, so all series of the bucket keep the
-        same aggregate underneath and Spark computes it, and its shuffle, once.
+        Each series selects its own measure, and Catalyst prunes the rest, so
+        a series costs only what its measure needs.
         """
         key = (source, time_column, grain)
         if key not in self._buckets:
@@ -134,10 +135,7 @@ class MetricEvaluator:
             ]
             aggs = [_aggregate(d.agg, F.expr(d.measure_expr)).alias(_slot(d.metric)) for d in members]
             df = self.sources[source]
-            wide = df.groupBy(period_start(time_column, grain).alias("metric_time")).agg(*aggs)
-            self._buckets[key] = wide.unpivot(
-                ["metric_time"], [_slot(d.metric) for d in members], "slot", "value"
-            )
+            self._buckets[key] = df.groupBy(period_start(time_column, grain).alias("metric_time")).agg(*aggs)
         return self._buckets[key]
 
     def series(self, metric: str, grain: str) -> DataFrame:
@@ -151,8 +149,9 @@ class MetricEvaluator:
         if d.metric_type == "simple":
             if d.source_model not in self.sources:
                 raise KeyError(f"metric {metric!r} reads unknown source {d.source_model!r}")
-            bucket = self._bucket(d.source_model, d.time_column, grain)
-            out = bucket.where(F.col("slot") == _slot(metric)).select("metric_time", "value")
+            out = self._bucket(d.source_model, d.time_column, grain).select(
+                "metric_time", F.col(_slot(metric)).alias("value")
+            )
         elif d.metric_type == "ratio":
             num = self.series(d.numerator, grain).withColumnRenamed("value", "num")
             den = self.series(d.denominator, grain).withColumnRenamed("value", "den")

@@ -63,18 +63,3 @@ def test_clustered_fact_prunes_days(spark, sf001):
     files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
     assert files and all("date_day=2026-01-15" in f for f in files)
 
-
-def test_governed_values_aggregate_each_source_and_grain_once(spark, sf001):
-    import tempfile
-
-    from metricseal.plans import certify as cert
-    from metricseal.plans.star_schema import store_star_schema
-
-    schema = store_star_schema(spark, q._schema(spark, sf001), tempfile.mkdtemp(prefix="metricseal-plan-"))
-    values, _ = cert.governed_series(
-        schema.fct_usage_daily, schema.fct_subscription_revenue, q._registry(spark, sf001), q._definitions(spark, sf001)
-    )
-    values.collect()
-    final = _plan(values).split("== Initial Plan ==")[0]
-    # usage by day, week and month, revenue by month: four scans of the stored facts
-    assert len(re.findall(r"Scan parquet", final)) == 4
