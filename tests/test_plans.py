@@ -63,3 +63,24 @@ def test_clustered_fact_prunes_days(spark, sf001):
     files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
     assert files and all("date_day=2026-01-15" in f for f in files)
 
+
+
+def test_certificates_read_stored_tables_only(spark, sf001):
+    import tempfile
+
+    from metricseal.plans import certify as cert
+    from metricseal.sources import raw as rw
+
+    run = cert.certify_metrics(
+        spark,
+        rw.read_raw_tables(spark, sf001),
+        q._registry(spark, sf001),
+        q._definitions(spark, sf001),
+        q.WORKLOAD,
+        tempfile.mkdtemp(prefix="metricseal-lineage-"),
+    )
+    plan = _plan(run.certificates)
+    # The stored certificate table is a plain scan: no recomputation from raw input.
+    assert "Exchange" not in plan and "usage_events" not in plan
+    gold_plan = _plan(run.golden_values)
+    assert "usage_events.parquet" not in gold_plan
