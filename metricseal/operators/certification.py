@@ -8,6 +8,7 @@ collected to the driver on the way to a certificate.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,17 +112,27 @@ def governance_gate(registry: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def freshness_gate(registry: DataFrame, freshness: DataFrame, monthly_lag_days: int) -> DataFrame:
+def freshness_gate(
+    registry: DataFrame,
+    freshness: DataFrame,
+    monthly_lag_days: int,
+    source_override: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Gate 'fresh' per registered metric.
 
-    Day-grain metrics are judged on the usage fact's ``is_fresh``; every other
-    grain on the revenue fact's lag against ``monthly_lag_days``. A missing
-    freshness row gives SKIP; a null lag fails.
+    By default day-grain metrics are judged on the usage fact and every other
+    grain on the revenue fact. ``source_override`` maps a metric to the fact
+    that should decide instead (for example weekly actives on the usage fact).
+    The usage fact passes on its ``is_fresh``; the revenue fact passes when its
+    lag is within ``monthly_lag_days``. A missing freshness row gives SKIP; a
+    null lag fails.
     """
     src = F.when(F.col("grain") == "day", F.lit(USAGE_SOURCE)).otherwise(F.lit(REVENUE_SOURCE))
+    for metric, source in (source_override or {}).items():
+        src = F.when(F.col("metric") == metric, F.lit(source)).otherwise(src)
     fr = F.broadcast(freshness.withColumn("has_row", F.lit(True)))
     rows = registry.select("metric", "grain", src.alias("source_name")).join(fr, "source_name", "left")
-    daily = F.col("grain") == "day"
+    daily = F.col("source_name") == USAGE_SOURCE
     status = (
         F.when(F.col("has_row").isNull(), F.lit("SKIP"))
         .when(daily, F.when(F.coalesce(F.col("is_fresh"), F.lit(False)), "PASS").otherwise("FAIL"))

@@ -108,11 +108,14 @@ def certify_facts(
     out_dir: str,
     overrides: Mapping[str, str] | None = None,
     by_period: bool = False,
+    freshness_sources: Mapping[str, str] | None = None,
 ) -> Certification:
     """Certify every registered metric over already stored facts.
 
     With ``by_period`` the reconciliation gate compares every period instead
     of one total per metric, so errors that cancel across periods fail.
+    ``freshness_sources`` names, per metric, the fact whose freshness decides
+    its gate instead of the one its grain implies.
     """
     usage, revenue = schema.fct_usage_daily, schema.fct_subscription_revenue
     gov_lazy, catalog = governed_series(usage, revenue, registry, definitions, overrides)
@@ -136,7 +139,7 @@ def certify_facts(
     certs = c.certificates(
         registry,
         c.governance_gate(registry, catalog),
-        c.freshness_gate(registry, freshness, params.monthly_lag_days),
+        c.freshness_gate(registry, freshness, params.monthly_lag_days, freshness_sources),
         reconciled,
         variance,
         params.as_of,
@@ -163,6 +166,7 @@ def certify_metrics(
     out_dir: str,
     overrides: Mapping[str, str] | None = None,
     by_period: bool = False,
+    freshness_sources: Mapping[str, str] | None = None,
 ) -> Certification:
     """Build and store the star schema, certify every metric and write the evidence.
 
@@ -171,7 +175,9 @@ def certify_metrics(
     only (see ``PLANTED_BUG``).
     """
     schema = store_star_schema(spark, star_schema(spark, raw, params), os.path.join(out_dir, "star"))
-    run = certify_facts(spark, schema, registry, definitions, params, out_dir, overrides, by_period)
+    run = certify_facts(
+        spark, schema, registry, definitions, params, out_dir, overrides, by_period, freshness_sources
+    )
     write_evidence(run)
     return run
 

@@ -174,3 +174,15 @@ def test_empty_fact_null_lag_fails_both_gates(spark):
     )
     got = {r.metric: r.status for r in c.freshness_gate(reg, fr, 31).collect()}
     assert got == {"d": "FAIL", "m": "FAIL"}
+
+
+def test_freshness_source_override(spark):
+    reg = _registry(spark, [("w", "o", "week", "count", "f"), ("d", "o", "day", "count", "f")])
+    fr = _freshness(
+        spark,
+        [("fct_usage_daily", AS_OF, 5, 5, False), ("fct_subscription_revenue", AS_OF, 5, 3, True)],
+    )
+    default = {r.metric: r.status for r in c.freshness_gate(reg, fr, 31).collect()}
+    assert default == {"w": "PASS", "d": "FAIL"}
+    moved = {r.metric: (r.status, r.detail) for r in c.freshness_gate(reg, fr, 31, {"w": "fct_usage_daily"}).collect()}
+    assert moved["w"][0] == "FAIL" and moved["w"][1].startswith("fct_usage_daily")
