@@ -1,6 +1,7 @@
 """Command line: ``python -m metricseal <command> <data_dir>``.
 
-Commands: build, test, certify, certify-planted, explain, pack, daily. The job
+Commands: build, test, certify, certify-by-period, certify-planted, explain,
+pack, proof, daily. The job
 runs on the Spark session of the current environment (for example under
 ``spark-submit``); ``certify`` and ``daily`` exit with status 1 when a
 registered metric is not certified, so a scheduler can alert on it.
@@ -19,6 +20,7 @@ COMMANDS = {
     "build": q.build_star_schema,
     "test": q.quality_report,
     "certify": q.certify_metrics,
+    "certify-by-period": q.certify_metrics_by_period,
     "certify-planted": q.certify_metrics_planted_bug,
     "explain": q.explain_variance,
     "pack": q.evidence_manifest,
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     result = COMMANDS[args.command](spark, args.data_dir)
     result.show(100, truncate=False)
-    if args.command in ("certify", "certify-planted"):
+    if args.command in ("certify", "certify-by-period", "certify-planted"):
         return 0 if result.where("not certified").limit(1).count() == 0 else 1
     if args.command == "daily":
         return 0 if result.where("status <> 'succeeded'").limit(1).count() == 0 else 1
