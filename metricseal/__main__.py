@@ -1,10 +1,10 @@
 """Command line: ``python -m metricseal <command> <data_dir>``.
 
 Commands: build, test, certify, certify-by-period, certify-planted, explain,
-pack, proof, daily. The job
-runs on the Spark session of the current environment (for example under
-``spark-submit``); ``certify`` and ``daily`` exit with status 1 when a
-registered metric is not certified, so a scheduler can alert on it.
+pack, proof, daily. The job runs on the Spark session of the current
+environment (for example under ``spark-submit``); the certify commands and
+``daily`` exit with status 1 when a registered metric is not certified, so a
+scheduler can alert on it.
 """
 
 from __future__ import annotations
