@@ -167,18 +167,20 @@ def certify_metrics(
     overrides: Mapping[str, str] | None = None,
     by_period: bool = False,
     freshness_sources: Mapping[str, str] | None = None,
+    evidence: bool = True,
 ) -> Certification:
     """Build and store the star schema, certify every metric and write the evidence.
 
     The evidence folder receives one JSON document per certificate and the
-    scorecard. ``overrides`` swaps measure expressions on the governed side
-    only (see ``PLANTED_BUG``).
+    scorecard, unless ``evidence`` is false. ``overrides`` swaps measure
+    expressions on the governed side only (see ``PLANTED_BUG``).
     """
     schema = store_star_schema(spark, star_schema(spark, raw, params), os.path.join(out_dir, "star"))
     run = certify_facts(
         spark, schema, registry, definitions, params, out_dir, overrides, by_period, freshness_sources
     )
-    write_evidence(run)
+    if evidence:
+        write_evidence(run)
     return run
 
 

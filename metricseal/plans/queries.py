@@ -75,7 +75,12 @@ def _evaluator(spark: SparkSession, data_dir: str, overrides=None) -> mx.MetricE
 
 
 def _certification(
-    spark: SparkSession, data_dir: str, job: str = "certify", overrides=None, by_period: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    job: str = "certify",
+    overrides=None,
+    by_period: bool = False,
+    evidence: bool = True,
 ) -> cert.Certification:
     return cert.certify_metrics(
         spark,
@@ -86,6 +91,7 @@ def _certification(
         workspace_for(spark, data_dir, job),
         overrides,
         by_period,
+        evidence=evidence,
     )
 
 
@@ -490,17 +496,17 @@ def certify_metrics_by_period_planted_bug(spark: SparkSession, data_dir: str) ->
 
 def certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One certificate per registered metric: gates, values and as-of date."""
-    return _certification(spark, data_dir, "certificates").certificates.select(*c.CERTIFICATE_COLUMNS)
+    return _certification(spark, data_dir, "certificates", evidence=False).certificates.select(*c.CERTIFICATE_COLUMNS)
 
 
 def certificate_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tamper-evident SHA-256 checksum of each certificate."""
-    return _certification(spark, data_dir, "certificate_checksum").certificates.select("metric", "checksum")
+    return _certification(spark, data_dir, "certificate_checksum", evidence=False).certificates.select("metric", "checksum")
 
 
 def certified_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each metric is certified: all three gates PASS."""
-    return _certification(spark, data_dir, "certified_status").certificates.select("metric", "certified")
+    return _certification(spark, data_dir, "certified_status", evidence=False).certificates.select("metric", "certified")
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,18 +516,18 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncertified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that fail certification, published as the owners' alert table."""
-    run = _certification(spark, data_dir, "uncertified_metrics")
+    run = _certification(spark, data_dir, "uncertified_metrics", evidence=False)
     return store(spark, c.uncertified_metrics(run.certificates), os.path.join(run.out_dir, "alerts"))
 
 
 def explain_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each metric's mismatch."""
-    return _certification(spark, data_dir, "explain_variance").explain()
+    return _certification(spark, data_dir, "explain_variance", evidence=False).explain()
 
 
 def metric_parity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-period parity of governed and golden values, written as a table."""
-    run = _certification(spark, data_dir, "metric_parity_by_period")
+    run = _certification(spark, data_dir, "metric_parity_by_period", evidence=False)
     parity = c.metric_parity_by_period(run.registry, run.governed_values, run.golden_values, WORKLOAD.tolerance)
     return store(spark, parity, os.path.join(run.out_dir, "metric_parity_by_period"))
 
