@@ -144,3 +144,10 @@ def test_stray_definition_fails_governance_everywhere(spark, clean_dir):
     rows = run.certificates.collect()
     assert len(rows) == 8
     assert all(not r.certified and r.gates[0].status == "FAIL" and "rogue_metric" in r.gates[0].detail for r in rows)
+
+
+def test_command_line_exit_status(spark, clean_dir, data_root):
+    from metricseal.__main__ import main
+
+    assert main(["certify", clean_dir]) == 0
+    assert main(["certify", os.path.join(data_root, "sf0.001")]) == 1
