@@ -64,11 +64,12 @@ def merge_usage_events(spark: SparkSession, fact_path: str, events: DataFrame) -
         touched = stored.join(days, "date_day", "left_semi")
     merged = _combine(touched.select(*FACT_COLUMNS).unionByName(delta.select(*FACT_COLUMNS)))
     staging = scratch_dir(spark, "usage-merge")
-    clustered_write(merged, staging, CLUSTER, "date_day")
-    # The staged files are already split by day and sorted, so swapping them in
-    # needs only a local sort, not another shuffle.
+    # The merged days are stored once as they come out of the aggregation, then
+    # laid out by day and user while swapping them in.
+    merged.write.mode("overwrite").parquet(staging)
     (
         read_fact(spark, staging)
+        .repartitionByRange(*CLUSTER)
         .sortWithinPartitions(*CLUSTER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
