@@ -296,6 +296,11 @@ def uncertified_metrics(certs: DataFrame) -> DataFrame:
     return certs.where(~F.col("certified")).select("metric", "owner")
 
 
+def owner_alerts(uncertified: DataFrame) -> DataFrame:
+    """One alert per owner: the sorted names of that owner's uncertified metrics."""
+    return uncertified.groupBy("owner").agg(F.array_sort(F.collect_list("metric")).alias("metrics"))
+
+
 def explain_variance(certs: DataFrame, refunds: DataFrame) -> DataFrame:
     """Name the likely cause of each metric's mismatch; first matching rule wins.
 

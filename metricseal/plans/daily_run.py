@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.operators.certification import uncertified_metrics
+from metricseal.operators.certification import owner_alerts, uncertified_metrics
 from metricseal.params import CertifyParams
 from metricseal.plans.certify import certify_facts, quality_tables, write_evidence
 from metricseal.plans.star_schema import star_schema, store_star_schema
@@ -87,6 +87,7 @@ def daily_certification_run(
         run = certify_facts(spark, stored_schema(), registry, definitions, params, cert_dir)
         write_evidence(run)
         alerts = store(spark, uncertified_metrics(run.certificates), os.path.join(run_dir, "alerts"))
+        owner_alerts(alerts).coalesce(1).write.mode("overwrite").json(os.path.join(run_dir, "owner_alerts"))
         # One row per registered metric at most; the registry's size was checked
         # when its grains were read.
         failed = sorted(r.metric for r in alerts.select("metric").collect())

@@ -517,7 +517,9 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncertified_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that fail certification, published as the owners' alert table."""
     run = _certification(spark, data_dir, "uncertified_metrics", evidence=False)
-    return store(spark, c.uncertified_metrics(run.certificates), os.path.join(run.out_dir, "alerts"))
+    alerts = store(spark, c.uncertified_metrics(run.certificates), os.path.join(run.out_dir, "alerts"))
+    c.owner_alerts(alerts).coalesce(1).write.mode("overwrite").json(os.path.join(run.out_dir, "owner_alerts"))
+    return alerts
 
 
 def explain_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,3 +186,9 @@ def test_freshness_source_override(spark):
     assert default == {"w": "PASS", "d": "FAIL"}
     moved = {r.metric: (r.status, r.detail) for r in c.freshness_gate(reg, fr, 31, {"w": "fct_usage_daily"}).collect()}
     assert moved["w"][0] == "FAIL" and moved["w"][1].startswith("fct_usage_daily")
+
+
+def test_owner_alerts_group_metrics(spark):
+    rows = spark.createDataFrame([("wau", "growth"), ("mau", "growth"), ("net_mrr", "finance")], "metric string, owner string")
+    got = {r.owner: r.metrics for r in c.owner_alerts(rows).collect()}
+    assert got == {"growth": ["mau", "wau"], "finance": ["net_mrr"]}
