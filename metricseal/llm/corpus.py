@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +50,27 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], s
                 yield fn(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def hash_bitmap(hashes: DataFrame, column: str, n_bits: int) -> np.ndarray:
+    """Which values of the hash ``column`` occur, by their lower bits, in a bitmap of ``n_bits`` (a power of 2).
+
+    Spark sets the bits, 64 to a row, so the driver receives at most ``n_bits / 64`` rows
+    whatever the size of the table. A filter by this bitmap keeps every value that occurs.
+    """
+    rows = (
+        hashes.select(F.col(column).bitwiseAND(F.lit(n_bits - 1).cast("long")).alias("at"))
+        .select(F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, cast(at & 63 as int))").alias("bit"))
+        .groupBy("word")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros(n_bits // 64, np.int64)
+    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned 64-bit hash may be among those of the bitmap."""
+    at = hashes & np.uint64(len(bits) * 64 - 1)
+    return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1

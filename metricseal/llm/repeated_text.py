@@ -28,12 +28,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.llm.corpus import map_batches, read_texts, stored, texts_of
+from metricseal.llm.corpus import hash_bitmap, in_bitmap, map_batches, read_texts, stored, texts_of
 
 LENGTH = 100
 GRAM = 32
 #: Bytes parsed at a time; longer texts are parsed in pieces that share LENGTH - 1 bytes.
 PIECE = 1 << 22
+#: Size of the bitmaps, in bits (16 MB), that drop most phrases and strings found only once before they are shuffled.
+FILTER_BITS = 1 << 27
 
 _PLACE = np.uint64(PIECE * 2 - 1)
 _BYTE_HASH = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,11 +82,13 @@ def _phrase_digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in spans), np.uint64, len(starts)).view(np.int64)
 
 
-def _strings(raw: bytes, start: int, end: int) -> Iterator[bytes]:
-    return (xxhash.xxh3_128_digest(raw[i : i + LENGTH]) for i in range(start, end))
+def _strings(raw: bytes, start: int, end: int) -> Iterator[int]:
+    """Signed 64-bit hashes of the strings that begin from ``start`` up to ``end``."""
+    hashes = (xxhash.xxh3_64_intdigest(raw[i : i + LENGTH]) for i in range(start, end))
+    return (h - (h >> 63 << 64) for h in hashes)
 
 
-def repeated_spans(raw: bytes, known_phrases: set[int], known_strings: set[bytes]) -> list[tuple[int, int]]:
+def repeated_spans(raw: bytes, known_phrases: set[int], known_strings: set[int]) -> list[tuple[int, int]]:
     """The maximal runs of bytes under strings that occur earlier, in ``raw`` or among the known ones."""
     anchors, starts, ends = phrases(raw)
     if not len(anchors):
@@ -95,7 +99,7 @@ def repeated_spans(raw: bytes, known_phrases: set[int], known_strings: set[bytes
         return []
     digests = _phrase_digests(raw, starts, ends) if known_phrases else np.zeros(len(starts), np.int64)
     edges = np.zeros(len(raw) + 1, np.int64)
-    seen: set[bytes] = set()
+    seen: set[int] = set()
     for digest, start, end, inside in zip(digests.tolist(), starts.tolist(), ends.tolist(), again.tolist()):
         if known_phrases and digest in known_phrases:
             edges[start] += 1
@@ -129,43 +133,63 @@ def _phrase_rows(docs: DataFrame) -> DataFrame:
 
 
 def _string_rows(docs: DataFrame) -> DataFrame:
-    """(string, id): the different strings of the ``open`` phrases of every document."""
+    """(anchor, string, id): the different strings of the ``open`` phrases of every document."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        strings, counts = [], []
+        anchors_out, strings, counts = [], [], []
         for text, wanted in zip(texts_of(batch), batch.column(2).to_pylist()):
-            raw, wanted = text.encode("utf-8", "replace"), set(wanted)
-            _, starts, ends = phrases(raw)
-            own: set[bytes] = set()
-            for digest, start, end in zip(_phrase_digests(raw, starts, ends).tolist(), starts.tolist(), ends.tolist()):
+            raw, wanted, before = text.encode("utf-8", "replace"), set(wanted), len(strings)
+            anchors, starts, ends = phrases(raw)
+            digests = _phrase_digests(raw, starts, ends)
+            for anchor, digest, start, end in zip(anchors.tolist(), digests.tolist(), starts.tolist(), ends.tolist()):
                 if digest in wanted:
-                    own.update(_strings(raw, start, end))
-            strings += own
-            counts.append(len(own))
+                    wanted.remove(digest)
+                    own = set(_strings(raw, start, end))
+                    strings += own
+                    anchors_out += [anchor] * len(own)
+            counts.append(len(strings) - before)
         ids = np.repeat(batch.column(1).to_numpy(), counts)
-        return pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), pa.array(ids)], ["string", "id"])
+        arrays = [pa.array(anchors_out, pa.int64()), pa.array(strings, pa.int64()), pa.array(ids)]
+        return pa.RecordBatch.from_arrays(arrays, ["anchor", "string", "id"])
+
+    return map_batches(docs.select("text", "id", "open"), run, "anchor long, string long, id long")
 
-    return map_batches(docs.select("text", "id", "open"), run, "string binary, id long")
+
+def _without_singles(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose hash in ``column`` occurs once; all others stay."""
+    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long")).alias("place")
+    often = rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(often, "place", FILTER_BITS))
+    at = rows.columns.index(column)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(in_bitmap(shared.value, batch.column(at).to_numpy().view(np.uint64))))
+
+    return map_batches(rows, run, rows.schema)
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text); ``kept`` is binary."""
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), "text")
-    rows = _phrase_rows(docs)
-    shared = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
-    found = stored(rows.join(shared, "anchor"), "shared-phrases")
-    dictionary = stored(found.groupBy("anchor", "phrase").agg(F.min("id").alias("first_id")), "phrase-dictionary")
-    edges = stored(dictionary.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "edge-anchors")
+    found = stored(_without_singles(_phrase_rows(docs), "anchor"), "shared-phrases")
+    dictionary = stored(found.groupBy("anchor", "phrase").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")), "phrases")
+    edges = dictionary.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     known = (
-        found.join(dictionary, ["anchor", "phrase"]).where("id > first_id").groupBy("id").agg(F.collect_set("phrase").alias("known"))
+        found.join(dictionary.where("first_id < last_id").drop("last_id"), ["anchor", "phrase"])
+        .where("id > first_id")
+        .groupBy("id")
+        .agg(F.collect_set("phrase").alias("known"))
     )
-    open_ = dictionary.join(edges, "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
+    open_ = dictionary.join(stored(edges, "edge-anchors"), "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
     strings = stored(_string_rows(docs.join(open_, "id")), "edge-strings")
+    strings = stored(_without_singles(strings, "string"), "shared-strings")
     repeated = stored(
-        strings.groupBy("string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"),
+        strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"),
         "repeated-strings",
     )
-    known_strings = strings.join(repeated, "string").where("id > first_id").groupBy("id").agg(F.collect_set("string").alias("strings"))
+    known_strings = (
+        strings.join(repeated, ["anchor", "string"]).where("id > first_id").groupBy("id").agg(F.collect_set("string").alias("strings"))
+    )
     joined = docs.join(known, "id", "left").join(known_strings, "id", "left").select("doc_id", "text", "known", "strings")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:

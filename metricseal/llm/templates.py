@@ -29,7 +29,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.llm.corpus import map_batches, read_table, read_texts, stored, texts_of
+from metricseal.llm.corpus import hash_bitmap, in_bitmap, map_batches, read_table, read_texts, stored, texts_of
 
 WINDOW = 8
 STRETCH = 13
@@ -129,8 +129,7 @@ def _surroundings(ids: pa.Array, texts: list[str], bits: np.ndarray | None) -> p
         kinds, values = template(text)
         hashes = window_hashes(kinds)
         if bits is not None:
-            at = hashes & np.uint64(FILTER_BITS - 1)
-            known = (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+            known = in_bitmap(bits, hashes)
             if not known.any():
                 continue
             picked = np.flatnonzero(known & chosen_windows(hashes))
@@ -154,20 +153,6 @@ def _surroundings(ids: pa.Array, texts: list[str], bits: np.ndarray | None) -> p
     )
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """Which hashes occur in ``windows``, in FILTER_BITS bits; Spark sets the bits, 64 to a row."""
-    at = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1).cast("long"))
-    rows = (
-        windows.select(F.shiftright(at, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return bits.view(np.uint64)
-
-
 def shared_stretch(kinds: np.ndarray, values: np.ndarray, item_kinds: np.ndarray, item_values: np.ndarray) -> tuple[int, int, bool]:
     """(template words in agreement around the middle window, slots with another value, accepted)."""
     same = (kinds == item_kinds) & (kinds != 0)
@@ -194,7 +179,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _WINDOWS,
     )
     items = stored(as_windows(benchmark, "item_id", None).distinct(), "benchmark-windows")
-    bits = _bitmap(items)
+    bits = hash_bitmap(items, "hash", FILTER_BITS)
     found = stored(as_windows(docs, "doc_id", bits), "document-windows")
     pairs = found.join(
         items.select("hash", F.col("id").alias("item_id"), F.col("kinds").alias("item_kinds"), F.col("values").alias("item_values")),

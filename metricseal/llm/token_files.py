@@ -21,6 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from metricseal.llm.corpus import read_texts, texts_of
 from metricseal.sources.storage import scratch_dir
@@ -41,8 +43,8 @@ PRECISION = 20
 #: Ids per block in segments of ordinary size; small segments have shorter blocks.
 _BLOCKS = 2048
 _LOW = np.uint64(1 << 31)
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_CORES = 900_000
+_REMEMBERED_WORDS = 250_000
+_REMEMBERED_CORES = 500_000
 #: ASCII marks, without the apostrophe, which can begin a contraction.
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -60,17 +62,37 @@ def _without_marks(word: bytes) -> tuple[bytes, bytes]:
     return core, word[len(core) :]
 
 
+def _is_plain(word: bytes) -> bool:
+    text = word.decode()
+    return text.isalpha() and text.lower() == text and is_normalized("NFC", text)
+
+
 class _WordIds:
     """Ids, as bytes, of words; new words are encoded together, without the marks at their ends."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, definition: bytes):
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        # For lower-case letters alone normalising changes nothing and white space is the only border.
+        self.plain = Tokenizer.from_buffer(definition)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.words: dict[bytes, bytes] = {}
         self.cores: dict[bytes, bytes] = {b"": b""}
 
     def _learn(self, words: list[bytes]) -> None:
         parts = [_without_marks(w) for w in words]
         new = list({p for pair in parts for p in pair if p not in self.cores})
+        plain, new = [c for c in new if _is_plain(c)], [c for c in new if not _is_plain(c)]
+        for start in range(0, len(plain), 200):
+            some = plain[start : start + 200]
+            ids = np.array(self.plain.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            for core, a, b in zip(some, [0, *ends], ends, strict=False):
+                self.cores[core] = raw[a:b]
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             for core, found in zip(some, self.tokenizer.encode_batch_fast([c.decode() for c in some], add_special_tokens=False)):
@@ -95,7 +117,7 @@ class _WordIds:
 @lru_cache(maxsize=2)
 def _word_ids(definition: bytes) -> _WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _WordIds(Tokenizer.from_buffer(definition))
+    return _WordIds(definition)
 
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
