@@ -34,7 +34,7 @@ LENGTH = 100
 GRAM = 32
 #: Bytes parsed at a time; longer texts are parsed in pieces that share LENGTH - 1 bytes.
 PIECE = 1 << 22
-#: Size of the bitmaps, in bits (16 MB), that drop most phrases and strings found only once before they are shuffled.
+#: Size of the bitmap, in bits (16 MB), that drops most phrases found only once before they are shuffled.
 FILTER_BITS = 1 << 27
 
 _PLACE = np.uint64(PIECE * 2 - 1)
@@ -182,7 +182,6 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     )
     open_ = dictionary.join(stored(edges, "edge-anchors"), "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
     strings = stored(_string_rows(docs.join(open_, "id")), "edge-strings")
-    strings = stored(_without_singles(strings, "string"), "shared-strings")
     repeated = stored(
         strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"),
         "repeated-strings",
