@@ -40,7 +40,7 @@ ENDINGS = 256
 END = b""
 #: Longer documents are trained on in pieces of so many tokens; scoring never cuts them.
 TRAINING_TOKENS = 1_024
-_TOKENS_AT_ONCE = 500_000
+_TOKENS_AT_ONCE = 1_000_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -82,7 +82,9 @@ class Vocabulary:
 
 
 def _ending(word: bytes) -> int:
-    return crc32(word.decode()[-2:].encode()) % ENDINGS
+    """A number for the last two characters."""
+    last = word[-2:]
+    return crc32(last if last.isascii() else word.decode()[-2:].encode()) % ENDINGS
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -123,7 +125,7 @@ def class_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         classes[~found] = [v.own + _ending(w) for w in rarer]
         shared_class = classes >= v.own
         within = v.log_counts[known[known >= v.own]].sum() - v.log_weights[classes[shared_class] - v.own].sum()
-        return len(words), len(known), v.log_counts[known].sum(), within, classes.astype("<u2").tobytes(), [w.decode() for w in rarer]
+        return len(words), len(known), v.log_counts[known].sum(), within, classes.astype("<u2").tobytes(), rarer
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.string())]
@@ -230,8 +232,8 @@ def train(sequences: DataFrame, classes: int, passes: int = PASSES) -> MarkovMod
         def count(batches: Iterator[pa.RecordBatch], model: MarkovModel = model) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    flat, lengths = _flat(batch.column(0).slice(start, 500))
+                for start in range(0, batch.num_rows, 2_000):
+                    flat, lengths = _flat(batch.column(0).slice(start, 2_000))
                     pieces = -(-lengths // TRAINING_TOKENS)
                     cut = np.full(pieces.sum(), TRAINING_TOKENS)
                     cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * TRAINING_TOKENS
