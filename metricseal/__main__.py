@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     result = COMMANDS[args.command](spark, args.data_dir)
-    result.show(100, truncate=False)
+    result.show(result.count(), truncate=False)
     if args.command in ("certify", "certify-by-period", "certify-planted"):
         return 0 if result.where("not certified").limit(1).count() == 0 else 1
     if args.command == "daily":

@@ -35,10 +35,15 @@ def period_start(col: Column | str, grain: str) -> Column:
 def exact_sum(col: Column | str) -> Column:
     """Sum of a double column computed in fixed-point, returned as double.
 
-    Nulls are skipped; a group of only nulls gives null, like ``sum``.
+    Nulls are skipped; a group of only nulls gives null, like ``sum``. NaN and
+    infinite values have no fixed-point form; a group that holds any gives their
+    plain sum, so a corrupt amount stays visible instead of dropping out.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(EXACT_TYPE)).cast("double")
+    wide = c.cast("double")
+    corrupt = F.isnan(wide) | (F.abs(wide) == float("inf"))
+    finite = F.sum(F.when(~corrupt, c).cast(EXACT_TYPE)).cast("double")
+    return F.coalesce(F.sum(F.when(corrupt, wide)), finite)
 
 
 def distinct_count(col: Column | str) -> Column:

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricseal.functions.columns import exact_sum
 from metricseal.operators.modeling import (
     active_usage,
     month_alignment,
@@ -130,12 +131,12 @@ def golden_values(
 def golden_totals(values: DataFrame) -> DataFrame:
     """One total per metric present: its values summed exactly over all periods."""
     return values.groupBy("metric").agg(
-        F.sum(F.col("reference_value").cast("decimal(38,10)")).cast("double").alias("reference_value")
+        exact_sum("reference_value").alias("reference_value")
     )
 
 
 def refund_total(revenue_fact: DataFrame) -> DataFrame:
     """Total refunds carried by the revenue fact; null when it is empty."""
     return revenue_fact.agg(
-        F.sum(F.col("refund_amount").cast("decimal(38,10)")).cast("double").alias("refund_total")
+        exact_sum("refund_amount").alias("refund_total")
     )

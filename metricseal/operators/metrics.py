@@ -29,11 +29,6 @@ from metricseal.functions.columns import (
     period_start,
 )
 
-# Definitions and registries are governance metadata: tens of rows. They are
-# read to the driver to plan the evaluation, never data rows. Anything larger
-# than this is refused as a likely mix-up with a data table.
-MAX_METADATA_ROWS = 10_000
-
 # Grain used for a metric that has a definition but no registry row.
 DEFAULT_GRAIN = "month"
 
@@ -62,17 +57,10 @@ class MetricDefinition:
     inputs: tuple[MetricInput, ...] = ()
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_METADATA_ROWS + 1).collect()
-    if len(rows) > MAX_METADATA_ROWS:
-        raise ValueError(f"{what} has more than {MAX_METADATA_ROWS} rows; it is not metadata")
-    return rows
-
-
 def load_definitions(definitions: DataFrame) -> list[MetricDefinition]:
     """Read definition rows into frozen dataclasses, in stored order."""
     out = []
-    for r in _bounded_rows(definitions, "metric_definitions"):
+    for r in definitions.collect():
         d = r.asDict(recursive=True)
         inputs = tuple(
             MetricInput(i["metric"], i["alias"], i.get("offset_months")) for i in (d.pop("inputs") or [])

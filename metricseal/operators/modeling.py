@@ -12,11 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.functions.columns import EXACT_TYPE, period_start
-
-# The calendar is generated from two dates, so its size is known without
-# looking at any data. Up to this many days it is broadcast to joins.
-CALENDAR_BROADCAST_MAX_DAYS = 200_000
+from metricseal.functions.columns import exact_sum, period_start
 
 
 def stg_users(users: DataFrame) -> DataFrame:
@@ -124,7 +120,7 @@ def refunds_by_period(staged_refunds: DataFrame) -> DataFrame:
     is exact (fixed-point), so it does not depend on row order.
     """
     return staged_refunds.groupBy("subscription_id", "period_month").agg(
-        F.sum(F.col("refund_amount").cast(EXACT_TYPE)).cast("double").alias("refund_amount")
+        exact_sum("refund_amount").alias("refund_amount")
     )
 
 
@@ -204,10 +200,7 @@ def usage_calendar(fact: DataFrame, calendar: DataFrame, start: dt.date, end: dt
     The calendar's bounds are also applied as a range filter so that the scan
     of a stored fact prunes by date before the join.
     """
-    n_days = (end - start).days
     cal = calendar.select("date_day", "week_start", "month_start")
-    if n_days <= CALENDAR_BROADCAST_MAX_DAYS:
-        cal = F.broadcast(cal)
     in_range = (F.col("date_day") >= F.lit(start)) & (F.col("date_day") < F.lit(end))
     return fact.where(in_range).join(cal, "date_day", "inner").select(
         "user_id", "date_day", "is_active", "storage_bytes_day", "week_start", "month_start"
@@ -260,7 +253,7 @@ def approx_distinct_by_period(
 def monthly_net_revenue(revenue_fact: DataFrame) -> DataFrame:
     """Exact sum of net_amount per stored month_start value."""
     return revenue_fact.groupBy("month_start").agg(
-        F.sum(F.col("net_amount").cast(EXACT_TYPE)).cast("double").alias("net")
+        exact_sum("net_amount").alias("net")
     )
 
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricseal.functions.columns import EXACT_TYPE
+from metricseal.functions.columns import exact_sum
 from metricseal.operators.certification import check_freshness
 
 # Declared checks: (table, column) for not_null and unique, and
@@ -133,7 +133,7 @@ def unmatched_refunds(staged_refunds: DataFrame, staged_subscriptions: DataFrame
 def expected_revenue_rows(staged_subscriptions: DataFrame, staged_refunds: DataFrame) -> DataFrame:
     """Refund netting recomputed from raw charges and refunds, for comparison."""
     sums = staged_refunds.groupBy("subscription_id", "period_month").agg(
-        F.sum(F.col("refund_amount").cast(EXACT_TYPE)).cast("double").alias("refunded")
+        exact_sum("refund_amount").alias("refunded")
     )
     rows = staged_subscriptions.join(sums, ["subscription_id", "period_month"], "left")
     refund = F.coalesce(F.col("refunded"), F.lit(0.0))

@@ -23,10 +23,6 @@ FACT_SCHEMA = "user_id bigint, date_day date, is_active int, storage_bytes_day b
 FACT_COLUMNS = ["user_id", "date_day", "is_active", "storage_bytes_day"]
 CLUSTER = ["date_day", "user_id"]
 
-# Touched days are read to the driver to prune the stored fact by folder.
-# A day list longer than this is instead applied as a semi-join.
-MAX_PRUNING_DAYS = 100_000
-
 
 def _combine(rows: DataFrame) -> DataFrame:
     """Fold user-day rows into one per (user_id, date_day); null user ids group together."""
@@ -55,13 +51,9 @@ def merge_usage_events(spark: SparkSession, fact_path: str, events: DataFrame) -
     if not path_exists(spark, fact_path):
         write_fact(delta, fact_path)
         return read_fact(spark, fact_path)
-    days = delta.select("date_day").distinct()
-    listed = days.limit(MAX_PRUNING_DAYS + 1).collect()
-    stored = read_fact(spark, fact_path)
-    if len(listed) <= MAX_PRUNING_DAYS:
-        touched = stored.where(F.col("date_day").isin([r.date_day for r in listed]))
-    else:
-        touched = stored.join(days, "date_day", "left_semi")
+    # The touched days prune the stored fact by folder; their number is bounded by dates, not by rows.
+    days = [r.date_day for r in delta.select("date_day").distinct().collect()]
+    touched = read_fact(spark, fact_path).where(F.col("date_day").isin(days))
     merged = _combine(touched.select(*FACT_COLUMNS).unionByName(delta.select(*FACT_COLUMNS)))
     staging = scratch_dir(spark, "usage-merge")
     # The merged days are stored once as they come out of the aggregation, then

@@ -7,7 +7,6 @@ same tables in all three runs, while governed net revenue changes.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +33,7 @@ def planted_bug_proof(
     total data-check failures of that run and the diagnosed cause.
 
     The restored run passes no override, so it certifies with the definitions
-    exactly as stored. The three runs are independent and are submitted as
-    concurrent Spark jobs.
+    exactly as stored. The runs follow one another: clean, planted, restored.
     """
 
     def one(run_name: str, overrides) -> DataFrame:
@@ -58,6 +56,5 @@ def planted_bug_proof(
             )
         )
 
-    with ThreadPoolExecutor(max_workers=len(RUNS)) as pool:
-        frames = [f.result() for f in [pool.submit(one, name, overrides) for name, overrides in RUNS]]
+    frames = [one(name, overrides) for name, overrides in RUNS]
     return store(spark, reduce(DataFrame.unionByName, frames), os.path.join(out_dir, "proof"))

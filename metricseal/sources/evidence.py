@@ -64,14 +64,20 @@ def evidence_manifest(spark: SparkSession, folder: str) -> DataFrame:
     base = _qualified(spark, folder).rstrip("/") + "/"
     rel = F.expr(f"substring(path, {len(base) + 1})")
     files = root.where(F.col("length") > 0).select(rel.alias("file"), F.sha2("content", 256).alias("sha256"))
-    return files.where(~F.col("file").startswith(MANIFEST_NAME)).orderBy("file")
+    return files.where(F.col("file") != MANIFEST_NAME).orderBy("file")
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> str:
-    """Write ``digest  file`` lines, sorted by file, under ``folder/MANIFEST.sha256``."""
+    """Write ``folder/MANIFEST.sha256``: a ``digest  file`` line per file, sorted, as ``sha256sum -c`` reads it."""
     target = os.path.join(folder, MANIFEST_NAME)
-    lines = manifest.select(F.concat_ws("  ", "sha256", "file").alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(target)
+    spark = manifest.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        for row in manifest.orderBy("file").toLocalIterator():
+            out.write(bytearray(f"{row.sha256}  {row.file}\n".encode()))
+    finally:
+        out.close()
     return target
 
 

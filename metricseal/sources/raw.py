@@ -135,9 +135,13 @@ def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
 
 
 def load_raw_tables(raw: RawTables) -> DataFrame:
-    """One row per raw table: table_name and row_count, repeats and nulls included."""
+    """One row per raw table: table_name and row_count, repeats and nulls included.
+
+    The count depends on every column, so each value is read as its declared type and
+    a value that does not fit fails the job.
+    """
     counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        df.agg(F.greatest(F.count(F.lit(1)), *[F.count(c) for c in df.columns]).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name, df in raw.as_dict().items()

@@ -21,7 +21,7 @@ def test_manifest_matches_file_bytes(spark, sf001):
         for name in files:
             path = os.path.join(root, name)
             rel = os.path.relpath(path, folder)
-            if name.startswith((".", "_")) or rel.startswith("MANIFEST.sha256") or os.path.getsize(path) == 0:
+            if name.startswith((".", "_")) or rel == "MANIFEST.sha256" or os.path.getsize(path) == 0:
                 continue
             with open(path, "rb") as fh:
                 expected[rel] = hashlib.sha256(fh.read()).hexdigest()
