@@ -71,7 +71,7 @@ def load_definitions(definitions: DataFrame) -> list[MetricDefinition]:
 
 def load_grains(registry: DataFrame) -> dict[str, str]:
     """Registry grain of each registered metric."""
-    return {r["metric"]: r["grain"] for r in _bounded_rows(registry.select("metric", "grain"), "registry")}
+    return {r["metric"]: r["grain"] for r in registry.select("metric", "grain").collect()}
 
 
 def with_measure_override(
