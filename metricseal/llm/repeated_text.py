@@ -34,7 +34,7 @@ LENGTH = 100
 GRAM = 32
 #: Bytes parsed at a time; longer texts are parsed in pieces that share LENGTH - 1 bytes.
 PIECE = 1 << 22
-#: Size of the bitmap, in bits (16 MB), that drops most phrases found only once before they are shuffled.
+#: Size of the bitmaps, in bits (16 MB), that drop most hashes without a partner before they are shuffled.
 FILTER_BITS = 1 << 27
 
 _PLACE = np.uint64(PIECE * 2 - 1)
@@ -133,7 +133,10 @@ def _phrase_rows(docs: DataFrame) -> DataFrame:
 
 
 def _string_rows(docs: DataFrame) -> DataFrame:
-    """(anchor, string, id): the different strings of the ``open`` phrases of every document."""
+    """(anchor, string, id): the different strings of the ``open`` phrases of every document.
+
+    Half of the anchor's hash is kept; with the string's own it makes a key of 96 bits.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         anchors_out, strings, counts = [], [], []
@@ -146,20 +149,24 @@ def _string_rows(docs: DataFrame) -> DataFrame:
                     wanted.remove(digest)
                     own = set(_strings(raw, start, end))
                     strings += own
-                    anchors_out += [anchor] * len(own)
+                    anchors_out += [anchor >> 32] * len(own)
             counts.append(len(strings) - before)
         ids = np.repeat(batch.column(1).to_numpy(), counts)
-        arrays = [pa.array(anchors_out, pa.int64()), pa.array(strings, pa.int64()), pa.array(ids)]
+        arrays = [pa.array(anchors_out, pa.int32()), pa.array(strings, pa.int64()), pa.array(ids)]
         return pa.RecordBatch.from_arrays(arrays, ["anchor", "string", "id"])
 
-    return map_batches(docs.select("text", "id", "open"), run, "anchor long, string long, id long")
+    return map_batches(docs.select("text", "id", "open"), run, "anchor int, string long, id long")
 
 
 def _without_singles(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` without most of those whose hash in ``column`` occurs once; all others stay."""
-    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long")).alias("place")
-    often = rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(often, "place", FILTER_BITS))
+    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long")).alias(column)
+    return _likely_among(rows, rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), column)
+
+
+def _likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose hash in ``column`` is not in ``wanted``; all others stay."""
+    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(wanted, column, FILTER_BITS))
     at = rows.columns.index(column)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -181,13 +188,18 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set("phrase").alias("known"))
     )
     open_ = dictionary.join(stored(edges, "edge-anchors"), "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
-    strings = stored(_string_rows(docs.join(open_, "id")), "edge-strings")
+    # Stored first, so that Spark knows its size and moves the texts only if it is large.
+    strings = stored(_string_rows(docs.join(stored(open_, "edge-phrases"), "id")), "edge-strings")
     repeated = stored(
-        strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id"),
+        strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
         "repeated-strings",
     )
     known_strings = (
-        strings.join(repeated, ["anchor", "string"]).where("id > first_id").groupBy("id").agg(F.collect_set("string").alias("strings"))
+        _likely_among(strings, repeated, "string")
+        .join(repeated, ["anchor", "string"])
+        .where("id > first_id")
+        .groupBy("id")
+        .agg(F.collect_set("string").alias("strings"))
     )
     joined = docs.join(known, "id", "left").join(known_strings, "id", "left").select("doc_id", "text", "known", "strings")
 
