@@ -1,7 +1,8 @@
 """Command line: ``python -m metricseal <command> <data_dir>``.
 
 Commands: build, test, certify, certify-by-period, certify-planted, explain,
-pack, proof, daily. The job runs on the Spark session of the current
+pack, proof, daily, and diagnose, which takes the folder of an earlier
+certification and certifies nothing again. The job runs on the Spark session of the current
 environment (for example under ``spark-submit``); the certify commands and
 ``daily`` exit with status 1 when a registered metric is not certified, so a
 scheduler can alert on it.
@@ -22,6 +23,7 @@ COMMANDS = {
     "certify": q.certify_metrics,
     "certify-by-period": q.certify_metrics_by_period,
     "certify-planted": q.certify_metrics_planted_bug,
+    "diagnose": q.diagnose_evidence,
     "explain": q.explain_variance,
     "pack": q.evidence_manifest,
     "daily": q.daily_certification_run,
@@ -32,7 +34,7 @@ COMMANDS = {
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="metricseal")
     parser.add_argument("command", choices=sorted(COMMANDS))
-    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs, or a stored certification to diagnose")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"metricseal-{args.command}")

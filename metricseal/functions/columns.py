@@ -100,11 +100,12 @@ _BINARY = {
 
 
 def formula_column(formula: str, names: Mapping[str, Column]) -> Column:
-    """Column for an arithmetic formula over named inputs.
+    """Column for a formula over named inputs.
 
-    Supports ``+ - * /``, unary minus, numbers, parentheses and the given names.
-    Division yields null for a zero divisor instead of failing the job, which is
-    how derived metrics treat a period with nothing to divide by.
+    Supports ``+ - * /``, unary minus, numbers, null, parentheses, the given names and
+    calls of Spark's SQL functions. Division yields null for a zero divisor instead of
+    failing the job, which is how derived metrics treat a period with nothing to divide
+    by. Unknown names fail at once, unknown functions when the plan is analysed.
     """
 
     def build(node: ast.AST) -> Column:
@@ -118,6 +119,10 @@ def formula_column(formula: str, names: Mapping[str, Column]) -> Column:
             return F.lit(float(node.value))
         if isinstance(node, ast.Name) and node.id in names:
             return names[node.id]
+        if isinstance(node, ast.Name) and node.id.lower() == "null":
+            return F.lit(None).cast("double")
+        if isinstance(node, ast.Call) and isinstance(node.func, ast.Name) and not node.keywords:
+            return F.call_function(node.func.id, *map(build, node.args))
         raise ValueError(f"unsupported term in formula {formula!r}: {ast.dump(node)}")
 
     return build(ast.parse(formula.strip(), mode="eval"))

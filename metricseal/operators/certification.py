@@ -347,6 +347,21 @@ def explain_variance(certs: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
+def diagnose_certificates(certs: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Likely cause of every certificate with a gate that is not PASS, and whether it is unaltered.
+
+    ``certs`` holds stored certificates with their checksum; ``intact`` says whether
+    their fields still give it.
+    """
+    failed = F.transform(F.filter("gates", lambda g: ~g["status"].eqNullSafe("PASS")), lambda g: g["name"])
+    rows = certs.withColumn("failed_gates", failed).where(F.size("failed_gates") > 0)
+    causes = explain_variance(rows, refunds).select("metric", "cause", "confidence")
+    intact = F.sha2(canonical_text(rows), 256).eqNullSafe(F.col("checksum"))
+    return rows.withColumn("intact", intact).join(causes, "metric").select(
+        "metric", "owner", "as_of", "failed_gates", "semantic_value", "reference_value", "cause", "confidence", "intact"
+    )
+
+
 def metric_parity_by_period(
     registry: DataFrame, governed: DataFrame, golden: DataFrame, tolerance: float
 ) -> DataFrame:

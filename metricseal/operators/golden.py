@@ -135,6 +135,11 @@ def golden_totals(values: DataFrame) -> DataFrame:
     )
 
 
+def subtracted_refunds(revenue_fact: DataFrame) -> DataFrame:
+    """Total refunds that net revenue subtracts: those of charges with an amount."""
+    return refund_total(revenue_fact.where(F.col("mrr_amount").isNotNull()))
+
+
 def refund_total(revenue_fact: DataFrame) -> DataFrame:
     """Total refunds carried by the revenue fact; null when it is empty."""
     return revenue_fact.agg(

@@ -81,8 +81,11 @@ def with_measure_override(
 
     ``{"net_revenue": "mrr_amount"}`` makes net revenue sum gross charges: the
     definition bug that reconciliation is meant to catch. Metrics derived from
-    the changed measure change with it.
+    the changed measure change with it. A measure that no definition has is an error.
     """
+    unknown = set(overrides) - {d.measure for d in definitions}
+    if unknown:
+        raise KeyError(f"no metric uses the measures {sorted(unknown)}")
     return [
         dataclasses.replace(d, measure_expr=overrides[d.measure]) if d.measure in overrides else d
         for d in definitions
@@ -157,8 +160,7 @@ class MetricEvaluator:
         """Formula over inputs; an input with offset k reads k calendar months back."""
         if not d.inputs:
             raise ValueError(f"derived metric {d.metric!r} has no inputs")
-        base_input = next((i for i in d.inputs if not i.offset_months), None)
-        if base_input is None:
+        if all(i.offset_months for i in d.inputs):
             raise ValueError(f"derived metric {d.metric!r} needs one input without offset")
         frames = []
         for inp in d.inputs:
@@ -166,10 +168,10 @@ class MetricEvaluator:
             shift = inp.offset_months or 0
             t = F.add_months("metric_time", shift) if shift else F.col("metric_time")
             frames.append((inp, s.select(t.alias("metric_time"), F.col("value").alias(inp.alias))))
-        base = next(f for i, f in frames if i is base_input)
-        joined = base
+        # Every period of an input without offset counts; shifted inputs only add to those.
+        joined = reduce(lambda a, b: a.join(b, "metric_time", "full"), [f for i, f in frames if not i.offset_months])
         for inp, f in frames:
-            if inp is not base_input:
+            if inp.offset_months:
                 joined = joined.join(f, "metric_time", "left")
         value = formula_column(d.derived_expr, {i.alias: F.col(i.alias) for i in d.inputs})
         return joined.select("metric_time", value.alias("value"))

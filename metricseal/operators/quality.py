@@ -184,10 +184,10 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         table: tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
         for table, columns in by_table.items()
     }
-    for table, column in NOT_NULL_CHECKS:
-        parts.append(
-            _report_row(table, "not_null", column, null_counts[table].select(F.col(column).alias("failures")))
-        )
+    for table, columns in by_table.items():
+        pairs = [x for c in columns for x in (F.lit(c), F.col(c))]
+        rows = null_counts[table].select(F.stack(F.lit(len(columns)), *pairs).alias("column_name", "failures"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"), "column_name", "failures"))
     for table, column in UNIQUE_CHECKS:
         repeated = check_unique(tables[table], column).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(_report_row(table, "unique", column, repeated))

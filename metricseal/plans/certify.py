@@ -151,7 +151,7 @@ def certify_facts(
         golden_values=gold,
         freshness=freshness,
         certificates=stored,
-        refund_total=g.refund_total(revenue),
+        refund_total=g.subtracted_refunds(revenue),
         registry=registry,
         out_dir=out_dir,
     )

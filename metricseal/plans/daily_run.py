@@ -9,6 +9,7 @@ alert table next to the evidence.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 from dataclasses import replace
@@ -30,6 +31,7 @@ from metricseal.sources.storage import path_exists, read_written, store, store_m
 STEPS = ("build", "test", "certify", "pack")
 STEP_SCHEMA = "step string, status string, failed_metrics array<string>"
 MAX_ATTEMPTS = 3
+LOG = logging.getLogger(__name__)
 
 
 def _attempt(fn: Callable[[], tuple[str, list[str]]]) -> tuple[str, list[str]]:
@@ -39,7 +41,8 @@ def _attempt(fn: Callable[[], tuple[str, list[str]]]) -> tuple[str, list[str]]:
             return fn()
         except Exception as exc:
             last = exc
-    return "failed", [f"error: {type(last).__name__}"]
+    LOG.error("step failed after %d attempts", MAX_ATTEMPTS, exc_info=last)
+    return "failed", []
 
 
 def daily_certification_run(

@@ -2,8 +2,9 @@
 
 Each function takes ``(spark, data_dir)``, reads ``<data_dir>/<table>.parquet``
 and returns a DataFrame. Jobs that publish tables write them below the
-session's shared output folder, in a folder derived from the input folder, so
-reruns replace their own output.
+session's shared output folder, each run in a folder of its own, so earlier
+results stay readable. Jobs that go on after a stop find their folder again by
+the input's files.
 
 The shipped workload certifies the activity span up to 2026-03-31 over a
 calendar from 2025-07-01 up to but excluding 2026-04-01.
@@ -13,15 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricseal.operators import analytics as an
 from metricseal.operators import certification as c
 from metricseal.operators import golden as g
 from metricseal.operators import metrics as mx
 from metricseal.operators import modeling as m
 from metricseal.operators import quality as q
+from metricseal.operators.quarantine import judge_raw_rows
 from metricseal.params import CertifyParams
 from metricseal.plans import certify as cert
 from metricseal.plans.star_schema import StarSchema, star_schema, store_star_schema
@@ -30,7 +34,7 @@ from metricseal.sources import evidence as ev
 from metricseal.sources import raw as rw
 from metricseal.sources.layout import clustered_write as _clustered_write, read_clustered
 from metricseal.sources.storage import materialize as _materialize
-from metricseal.sources.storage import store, store_many, workspace_for
+from metricseal.sources.storage import input_version, is_folder, run_dir, store, store_many, workspace_for
 
 WORKLOAD = CertifyParams(
     as_of=dt.date(2026, 3, 31),
@@ -66,6 +70,18 @@ def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return s.fct_usage_daily, s.fct_subscription_revenue
 
 
+def _stored_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both facts, built once and stored, for jobs that evaluate many series over them."""
+    out = run_dir(spark, data_dir, "facts")
+    facts = dict(zip((USAGE_SOURCE, REVENUE_SOURCE), _facts(spark, data_dir)))
+    stored = store_many(spark, {name: (df, os.path.join(out, name)) for name, df in facts.items()})
+    return stored[USAGE_SOURCE], stored[REVENUE_SOURCE]
+
+
+def _stored_golden_inputs(spark: SparkSession, data_dir: str):
+    return *_stored_facts(spark, data_dir), _schema(spark, data_dir).dim_date
+
+
 def _evaluator(spark: SparkSession, data_dir: str, overrides=None) -> mx.MetricEvaluator:
     usage, revenue = _facts(spark, data_dir)
     defs = mx.load_definitions(_definitions(spark, data_dir))
@@ -88,7 +104,7 @@ def _certification(
         _registry(spark, data_dir),
         _definitions(spark, data_dir),
         WORKLOAD,
-        workspace_for(spark, data_dir, job),
+        run_dir(spark, data_dir, job),
         overrides,
         by_period,
         evidence=evidence,
@@ -138,7 +154,7 @@ def stg_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, written as a table and read back."""
-    path = os.path.join(workspace_for(spark, data_dir, "tables"), "dim_user")
+    path = os.path.join(run_dir(spark, data_dir, "tables"), "dim_user")
     return store(spark, _schema(spark, data_dir).dim_user, path)
 
 
@@ -149,7 +165,7 @@ def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage fact, written as a table and read back."""
-    path = os.path.join(workspace_for(spark, data_dir, "tables"), "fct_usage_daily")
+    path = os.path.join(run_dir(spark, data_dir, "tables"), "fct_usage_daily")
     return store(spark, _schema(spark, data_dir).fct_usage_daily, path)
 
 
@@ -166,7 +182,7 @@ def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue fact, written as a table and read back."""
-    path = os.path.join(workspace_for(spark, data_dir, "tables"), "fct_subscription_revenue")
+    path = os.path.join(run_dir(spark, data_dir, "tables"), "fct_subscription_revenue")
     return store(spark, _schema(spark, data_dir).fct_subscription_revenue, path)
 
 
@@ -199,7 +215,7 @@ def prior_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five star-schema tables; one row per table with its row count."""
-    return _build_star(spark, _raw(spark, data_dir), WORKLOAD, workspace_for(spark, data_dir, "star"))
+    return _build_star(spark, _raw(spark, data_dir), WORKLOAD, run_dir(spark, data_dir, "star"))
 
 
 # --- governed metrics -------------------------------------------------------------
@@ -256,14 +272,14 @@ def net_mrr_gross_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def governed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every defined metric's governed series at its registry grain, in one long table."""
-    usage, revenue = _facts(spark, data_dir)
+    usage, revenue = _stored_facts(spark, data_dir)
     values, _ = cert.governed_series(usage, revenue, _registry(spark, data_dir), _definitions(spark, data_dir))
     return values
 
 
 def governed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One governed total per defined metric, the governed side of reconciliation."""
-    usage, revenue = _facts(spark, data_dir)
+    usage, revenue = _stored_facts(spark, data_dir)
     values, catalog = cert.governed_series(
         usage, revenue, _registry(spark, data_dir), _definitions(spark, data_dir)
     )
@@ -350,14 +366,14 @@ def golden_storage_gb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All golden series, written as a table and read back."""
-    u, r, cal = _golden_inputs(spark, data_dir)
+    u, r, cal = _stored_golden_inputs(spark, data_dir)
     values = g.golden_values(u, r, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
-    return store(spark, values, os.path.join(workspace_for(spark, data_dir, "tables"), "golden_values"))
+    return store(spark, values, os.path.join(run_dir(spark, data_dir, "tables"), "golden_values"))
 
 
 def golden_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One golden total per metric, the golden side of reconciliation."""
-    u, r, cal = _golden_inputs(spark, data_dir)
+    u, r, cal = _stored_golden_inputs(spark, data_dir)
     return g.golden_totals(g.golden_values(u, r, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end))
 
 
@@ -397,7 +413,7 @@ def source_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness of both facts, written as a table and read back."""
-    path = os.path.join(workspace_for(spark, data_dir, "tables"), "source_freshness")
+    path = os.path.join(run_dir(spark, data_dir, "tables"), "source_freshness")
     return store(spark, _freshness(spark, data_dir), path)
 
 
@@ -427,7 +443,7 @@ def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declared checks over the stored star schema, written as a table."""
-    out = workspace_for(spark, data_dir, "quality")
+    out = run_dir(spark, data_dir, "quality")
     schema = store_star_schema(spark, _schema(spark, data_dir), os.path.join(out, "star"))
     usage, revenue = schema.fct_usage_daily, schema.fct_subscription_revenue
     golden = g.golden_values(usage, revenue, schema.dim_date, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
@@ -447,7 +463,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    usage, revenue, cal = _golden_inputs(spark, data_dir)
+    usage, revenue, cal = _stored_golden_inputs(spark, data_dir)
     registry = _registry(spark, data_dir)
     values, catalog = cert.governed_series(usage, revenue, registry, _definitions(spark, data_dir))
     gold = g.golden_values(usage, revenue, cal, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
@@ -534,18 +550,88 @@ def metric_parity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, parity, os.path.join(run.out_dir, "metric_parity_by_period"))
 
 
+# --- analyses ---------------------------------------------------------------------
+
+
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue bridge from opening to closing net MRR by customer movement."""
+    return an.mrr_movements(_facts(spark, data_dir)[1])
+
+
+def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, paying users, conversion and net MRR per month, country and channel."""
+    return an.metrics_by_segment(*_facts(spark, data_dir), _schema(spark, data_dir).dim_user)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each sign-up month still active in every later month of the calendar."""
+    s = _schema(spark, data_dir)
+    return an.cohort_retention(s.dim_user, s.fct_usage_daily, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
+
+
+def _arrived(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.arrived_events(_raw(spark, data_dir).usage_events, rw.read_usage_arrivals(spark, data_dir))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's events that arrived after later days had begun, to size the merge window."""
+    return an.late_arrival_profile(_arrived(spark, data_dir))
+
+
+def usage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active users and storage after every load that brought events of it."""
+    return an.usage_restatements(_arrived(spark, data_dir))
+
+
+def daily_active_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users per day, week, month and rolling 28 days from one stored sketch per day."""
+    path = os.path.join(run_dir(spark, data_dir, "sketches"), "daily_active_sketches")
+    return an.active_users_from_sketches(store(spark, an.daily_sketches(_facts(spark, data_dir)[0]), path, ["date_day"]))
+
+
+def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every raw table split by outcome (accepted or the reason against it) and count the rows."""
+    out = run_dir(spark, data_dir, "quarantine")
+    judged = judge_raw_rows(_raw(spark, data_dir), WORKLOAD.calendar_start, WORKLOAD.calendar_end)
+    stored = {name: store(spark, df, os.path.join(out, name), ["outcome"]) for name, df in judged.items()}
+    counts = [
+        df.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count")
+        for name, df in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def diagnose_evidence(spark: SparkSession, certification_dir: str) -> DataFrame:
+    """Diagnose the failed metrics of a stored certification from its own files, and write its manifest.
+
+    Reads the certificates and the revenue fact that the run left; nothing is certified again.
+    """
+    evidence = os.path.join(certification_dir, "evidence")
+    certs = ev.read_certificate_json(spark, os.path.join(evidence, "certificates"))
+    if certs.isEmpty():
+        raise ValueError(f"no certificates in {evidence}")
+    ev.pack_evidence(spark, evidence, os.path.join(run_dir(spark, certification_dir, "pack"), "manifest_rows"))
+    revenue = spark.read.parquet(os.path.join(certification_dir, "star", REVENUE_SOURCE))
+    return c.diagnose_certificates(certs, g.subtracted_refunds(revenue))
+
+
+def diagnose_stored_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Certify with the planted revenue bug, then diagnose the failures from what that run stored."""
+    return diagnose_evidence(spark, _certification(spark, data_dir, "diagnosed", cert.PLANTED_BUG).out_dir)
+
+
 # --- sinks ------------------------------------------------------------------------
 
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the revenue fact as the named table fct_subscription_revenue and read it back."""
-    location = os.path.join(workspace_for(spark, data_dir, "published"), "fct_subscription_revenue")
+    location = os.path.join(run_dir(spark, data_dir, "published"), "fct_subscription_revenue")
     return _materialize(spark, _facts(spark, data_dir)[1], "fct_subscription_revenue", location)
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both facts clustered for file skipping; return the usage fact read back."""
-    out = workspace_for(spark, data_dir, "clustered")
+    out = run_dir(spark, data_dir, "clustered")
     usage, revenue = _facts(spark, data_dir)
     _clustered_write(usage, os.path.join(out, "fct_usage_daily"), ["date_day", "user_id"], "date_day")
     _clustered_write(revenue, os.path.join(out, "fct_subscription_revenue"), ["month_start", "subscription_id"], "month_start")
@@ -577,7 +663,7 @@ def planted_bug_proof(spark: SparkSession, data_dir: str) -> DataFrame:
         _registry(spark, data_dir),
         _definitions(spark, data_dir),
         WORKLOAD,
-        workspace_for(spark, data_dir, "proof"),
+        run_dir(spark, data_dir, "proof"),
     )
 
 
@@ -585,13 +671,15 @@ def daily_certification_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled build, test, certify and pack steps with their outcomes."""
     from metricseal.plans.daily_run import daily_certification_run as run
 
+    raw = _raw(spark, data_dir)
+    version = input_version(*raw.as_dict().values(), _registry(spark, data_dir), _definitions(spark, data_dir))
     return run(
         spark,
-        _raw(spark, data_dir),
+        raw,
         _registry(spark, data_dir),
         _definitions(spark, data_dir),
         WORKLOAD,
-        os.path.join(workspace_for(spark, data_dir, "daily"), WORKLOAD.as_of_text),
+        os.path.join(workspace_for(spark, data_dir, "daily"), WORKLOAD.as_of_text, version),
     )
 
 
@@ -599,11 +687,14 @@ def streaming_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage fact maintained by a stream over the usage events table."""
     from metricseal.streaming.usage_daily import run_usage_daily_stream
 
-    out = workspace_for(spark, data_dir, "streaming")
+    table = rw.table_path(data_dir, "usage_events")
+    version = input_version(rw.read_table(spark, table, rw.RAW_SCHEMAS["usage_events"]))
+    out = os.path.join(workspace_for(spark, data_dir, "streaming"), version)
+    folder = is_folder(spark, table)
     return run_usage_daily_stream(
         spark,
-        data_dir,
+        table if folder else data_dir,
         os.path.join(out, "fct_usage_daily"),
         os.path.join(out, "progress"),
-        file_pattern="usage_events.parquet",
+        file_pattern=None if folder else os.path.basename(table),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricseal.operators.certification import GATE_TYPE
+from metricseal.sources.storage import qualified, store, write_text
 
 CERTIFICATE_SCHEMA = T.StructType(
     [
@@ -61,7 +62,7 @@ def evidence_manifest(spark: SparkSession, folder: str) -> DataFrame:
     bookkeeping files (names starting with '.' or '_'), which carry no evidence.
     """
     root = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    base = _qualified(spark, folder).rstrip("/") + "/"
+    base = qualified(spark, folder).rstrip("/") + "/"
     rel = F.expr(f"substring(path, {len(base) + 1})")
     files = root.where(F.col("length") > 0).select(rel.alias("file"), F.sha2("content", 256).alias("sha256"))
     return files.where(F.col("file") != MANIFEST_NAME).orderBy("file")
@@ -70,14 +71,8 @@ def evidence_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def write_manifest(manifest: DataFrame, folder: str) -> str:
     """Write ``folder/MANIFEST.sha256``: a ``digest  file`` line per file, sorted, as ``sha256sum -c`` reads it."""
     target = os.path.join(folder, MANIFEST_NAME)
-    spark = manifest.sparkSession
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
-    try:
-        for row in manifest.orderBy("file").toLocalIterator():
-            out.write(bytearray(f"{row.sha256}  {row.file}\n".encode()))
-    finally:
-        out.close()
+    rows = manifest.orderBy("file").toLocalIterator()
+    write_text(manifest.sparkSession, target, (f"{row.sha256}  {row.file}" for row in rows))
     return target
 
 
@@ -87,15 +82,6 @@ def pack_evidence(spark: SparkSession, folder: str, rows_path: str) -> DataFrame
     The rows are stored first, so that replacing an earlier manifest never
     removes a file the hashing step still has to read.
     """
-    from metricseal.sources.storage import store
-
     rows = store(spark, evidence_manifest(spark, folder), rows_path)
     write_manifest(rows.orderBy("file"), folder)
     return rows.orderBy("file")
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath).toString())

@@ -51,6 +51,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("event_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType())]
+)
+
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType()),
@@ -134,6 +138,11 @@ def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     return RawTables(**tables)
 
 
+def read_usage_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receiving log: one row per delivery of a usage event."""
+    return read_table(spark, table_path(data_dir, "usage_arrivals"), ARRIVALS_SCHEMA)
+
+
 def load_raw_tables(raw: RawTables) -> DataFrame:
     """One row per raw table: table_name and row_count, repeats and nulls included.
 

@@ -11,8 +11,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "spark.metricseal.output.dir"
 
@@ -40,13 +42,54 @@ def shared_root(spark: SparkSession) -> str:
 def workspace_for(spark: SparkSession, data_dir: str, job: str) -> str:
     """Stable output folder of one job over one input folder.
 
-    The same input and job always map to the same folder, so a rerun replaces
-    its own earlier output instead of piling up copies.
+    The same input and job always map to the same folder, so a job that was
+    stopped finds what it has done so far.
     """
-    digest = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha256(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), job, digest)
 
 
+def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return os.path.join(workspace_for(spark, data_dir, job), f"run-{uuid.uuid4().hex}")
+
+
+def input_version(*tables: DataFrame) -> str:
+    """Short digest of the files behind ``tables``: their paths, sizes and times of change."""
+    parts = []
+    for table in tables:
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        parts.append(table.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0])
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
+def write_text(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write one text file at ``path``, replacing it."""
+    hpath, fs = _file_system(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        for line in lines:
+            out.write(bytearray(f"{line}\n".encode()))
+    finally:
+        out.close()
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from every working directory."""
+    hpath, fs = _file_system(spark, path if "://" in path else os.path.abspath(path))
+    return str(fs.makeQualified(hpath).toString())
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, never reused folder for intermediate files of one run."""
     return os.path.join(shared_root(spark), "scratch", f"{label}-{uuid.uuid4().hex}")
@@ -115,14 +158,10 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     fs.delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-VIEW_TABLES = ("users", "usage_events", "subscriptions", "refunds", "metric_registry", "metric_definitions")
+VIEW_TABLES = ("users", "usage_events", "usage_arrivals", "subscriptions", "refunds", "metric_registry", "metric_definitions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

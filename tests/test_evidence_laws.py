@@ -1,5 +1,6 @@
 """Laws of the evidence and proof jobs on the given tables, checked by brute force."""
 
+import glob
 import hashlib
 import os
 
@@ -15,7 +16,8 @@ def test_certificate_documents_equal_certificates(spark, sf001):
 
 def test_manifest_matches_file_bytes(spark, sf001):
     rows = q.evidence_manifest(spark, sf001).collect()
-    folder = os.path.join(workspace_for(spark, sf001, "evidence_manifest"), "evidence")
+    runs = os.path.join(workspace_for(spark, sf001, "evidence_manifest"), "*", "evidence")
+    folder = max(glob.glob(runs), key=os.path.getmtime)
     expected = {}
     for root, _, files in os.walk(folder):
         for name in files:

@@ -53,11 +53,7 @@ def test_clustered_fact_prunes_days(spark, sf001):
 
     from pyspark.sql import functions as F
 
-    q.clustered_write(spark, sf001)
-    from metricseal.sources.storage import workspace_for
-
-    path = os.path.join(workspace_for(spark, sf001, "clustered"), "fct_usage_daily")
-    one = spark.read.parquet(path).where(F.col("date_day") == dt.date(2026, 1, 15))
+    one = q.clustered_write(spark, sf001).where(F.col("date_day") == dt.date(2026, 1, 15))
     plan = _plan(one)
     assert "PartitionFilters: [isnotnull(date_day" in plan and "2026-01-15" in plan
     files = {r[0] for r in one.select(F.input_file_name()).distinct().collect()}
