@@ -1,4 +1,4 @@
-"""Modelling operators on small hand-built rows (all values made up for the tests)."""
+"""Modelling operators on small hand-built rows, among them the worked examples of refund netting and the daily rollup."""
 
 import datetime as dt
 
