@@ -8,7 +8,9 @@ content decides, and repetitive text becomes many occurrences of few phrases:
 * The dictionary of distinct phrases names the first document of each. In all later
   documents every string of the phrase is a repeat, and no string is looked at.
 * Only where distinct phrases share an anchor, at the edges of copied passages, are
-  the single strings of the phrases compared, once per distinct phrase and not per occurrence.
+  their strings looked at, once per distinct phrase and not per occurrence. First come the
+  cores: the bytes that ``STEP`` neighbouring strings have in common. Strings are compared one by
+  one only under a core that another phrase has too, at the same distance from the anchor.
 * Repeats inside one document are found when it is cleaned.
 
 Documents are ordered by id, places within a document by position. All strings are judged
@@ -34,7 +36,9 @@ LENGTH = 100
 GRAM = 32
 #: Bytes parsed at a time; longer texts are parsed in pieces that share LENGTH - 1 bytes.
 PIECE = 1 << 22
-#: Size of the bitmaps, in bits (16 MB), that drop most hashes without a partner before they are shuffled.
+#: Neighbouring strings that are looked up together, by the bytes they share.
+STEP = 12
+#: Size of the bitmap, in bits (16 MB), that drops most anchors without a partner before they are shuffled.
 FILTER_BITS = 1 << 27
 
 _PLACE = np.uint64(PIECE * 2 - 1)
@@ -53,8 +57,8 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def phrases(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first start, last start + 1) of each phrase: the strings that begin there share the anchor."""
+def phrases(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor hash, its place, first start, last start + 1) of each phrase: the strings that begin there share the anchor."""
     found = []
     for offset in range(0, max(1, len(raw) - LENGTH + 1), PIECE):
         data = np.frombuffer(raw[offset : offset + PIECE + LENGTH - 1], np.uint8)
@@ -71,9 +75,10 @@ def phrases(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             least = np.minimum(least[: size - span], least[span - size :])
         anchors = (least & _PLACE).astype(np.int64)
         starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        found.append((hashes[anchors[starts]].view(np.int64), starts + offset, np.append(starts[1:], len(anchors)) + offset))
+        places, ends = anchors[starts], np.append(starts[1:], len(anchors))
+        found.append((hashes[places].view(np.int64), places + offset, starts + offset, ends + offset))
     if not found:
-        return tuple(np.zeros(0, np.int64) for _ in range(3))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -88,32 +93,36 @@ def _strings(raw: bytes, start: int, end: int) -> Iterator[int]:
     return (h - (h >> 63 << 64) for h in hashes)
 
 
-def repeated_spans(raw: bytes, known_phrases: set[int], known_strings: set[int]) -> list[tuple[int, int]]:
-    """The maximal runs of bytes under strings that occur earlier, in ``raw`` or among the known ones."""
-    anchors, starts, ends = phrases(raw)
+def repeated_spans(raw: bytes, known: set[int], edges: set[int], known_strings: set[int]) -> list[tuple[int, int]]:
+    """The maximal runs of bytes under strings that occur earlier.
+
+    These are all strings of the ``known`` phrases, those of the phrases in ``edges`` that are among
+    the ``known_strings``, and those that occur earlier in ``raw`` itself.
+    """
+    anchors, _, starts, ends = phrases(raw)
     if not len(anchors):
         return []
     _, place, times = np.unique(anchors, return_inverse=True, return_counts=True)
     again = times[place] > 1
-    if not (again.any() or known_phrases or known_strings):
+    if not (again.any() or known or known_strings):
         return []
-    digests = _phrase_digests(raw, starts, ends) if known_phrases else np.zeros(len(starts), np.int64)
-    edges = np.zeros(len(raw) + 1, np.int64)
+    digests = _phrase_digests(raw, starts, ends) if known or known_strings else np.zeros(len(starts), np.int64)
+    turns = np.zeros(len(raw) + 1, np.int64)
     seen: set[int] = set()
     for digest, start, end, inside in zip(digests.tolist(), starts.tolist(), ends.tolist(), again.tolist()):
-        if known_phrases and digest in known_phrases:
-            edges[start] += 1
-            edges[end + LENGTH - 1] -= 1
-        elif inside or known_strings:
+        if digest in known:
+            turns[start] += 1
+            turns[end + LENGTH - 1] -= 1
+        elif inside or digest in edges:
             for at, string in enumerate(_strings(raw, start, end), start):
                 if string in seen or string in known_strings:
-                    edges[at] += 1
-                    edges[at + LENGTH] -= 1
+                    turns[at] += 1
+                    turns[at + LENGTH] -= 1
                 elif inside:
                     seen.add(string)
-    covered = np.concatenate([[False], np.cumsum(edges[:-1]) > 0, [False]])
-    turns = np.flatnonzero(covered[1:] != covered[:-1])
-    return list(zip(turns[::2].tolist(), turns[1::2].tolist()))
+    covered = np.concatenate([[False], np.cumsum(turns[:-1]) > 0, [False]])
+    bounds = np.flatnonzero(covered[1:] != covered[:-1])
+    return list(zip(bounds[::2].tolist(), bounds[1::2].tolist()))
 
 
 def _phrase_rows(docs: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def _phrase_rows(docs: DataFrame) -> DataFrame:
         rows = []
         for text in texts_of(batch):
             raw = text.encode("utf-8", "replace")
-            anchors, starts, ends = phrases(raw)
+            anchors, _, starts, ends = phrases(raw)
             rows.append(np.unique(np.stack([anchors, _phrase_digests(raw, starts, ends)]), axis=1))
         ids = np.repeat(batch.column(1).to_numpy(), [r.shape[1] for r in rows])
         flat = np.concatenate(rows, axis=1)
@@ -132,41 +141,72 @@ def _phrase_rows(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text", "id"), run, "anchor long, phrase long, id long")
 
 
-def _string_rows(docs: DataFrame) -> DataFrame:
-    """(anchor, string, id): the different strings of the ``open`` phrases of every document.
-
-    Half of the anchor's hash is kept; with the string's own it makes a key of 96 bits.
-    """
+def _edge_phrases(docs: DataFrame) -> DataFrame:
+    """(phrase, id, anchor, middle, content): the ``open`` phrases of every document, ``middle`` being the anchor's place."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        anchors_out, strings, counts = [], [], []
-        for text, wanted in zip(texts_of(batch), batch.column(2).to_pylist()):
-            raw, wanted, before = text.encode("utf-8", "replace"), set(wanted), len(strings)
-            anchors, starts, ends = phrases(raw)
+        rows = []
+        for text, id_, wanted in zip(texts_of(batch), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            raw, wanted = text.encode("utf-8", "replace"), set(wanted)
+            anchors, places, starts, ends = phrases(raw)
             digests = _phrase_digests(raw, starts, ends)
-            for anchor, digest, start, end in zip(anchors.tolist(), digests.tolist(), starts.tolist(), ends.tolist()):
+            for i in np.flatnonzero(np.isin(digests, list(wanted))).tolist():
+                digest, start = int(digests[i]), int(starts[i])
                 if digest in wanted:
                     wanted.remove(digest)
-                    own = set(_strings(raw, start, end))
-                    strings += own
-                    anchors_out += [anchor >> 32] * len(own)
+                    rows.append((digest, id_, int(anchors[i]) >> 32, int(places[i]) - start, raw[start : ends[i] + LENGTH - 1]))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        arrays = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)]
+        return pa.RecordBatch.from_arrays(arrays, ["phrase", "id", "anchor", "middle", "content"])
+
+    return map_batches(docs.select("text", "id", "open"), run, "phrase long, id long, anchor int, middle int, content binary")
+
+
+def _cores(edges: DataFrame) -> DataFrame:
+    """(core, phrase, part): hashes of the bytes that all strings of a part share.
+
+    Part p holds the strings whose anchor stands p * STEP to p * STEP + STEP - 1 bytes after their start.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for phrase, middle, content in zip(*(c.to_pylist() for c in batch.columns)):
+            for part in range(max(0, middle - len(content) + LENGTH) // STEP, middle // STEP + 1):
+                start = middle - part * STEP
+                core = xxhash.xxh3_64_intdigest(content[start : start + LENGTH - STEP + 1], part)
+                rows.append((core - (core >> 63 << 64), phrase, part))
+        arrays = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32()))]
+        return pa.RecordBatch.from_arrays(arrays, ["core", "phrase", "part"])
+
+    return map_batches(edges.select("phrase", "middle", "content"), run, "core long, phrase long, part int")
+
+
+def _string_rows(edges: DataFrame) -> DataFrame:
+    """(anchor, string, id): the strings of the listed ``parts`` (one bit each) of every phrase.
+
+    Half of the anchor's hash is kept; with the string's own it makes a key of 96 bits.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        strings, counts = [], []
+        for middle, content, parts in zip(*(c.to_pylist() for c in batch.columns[2:])):
+            before = len(strings)
+            for part in range(middle // STEP + 1):
+                if parts >> part & 1:
+                    first, last = middle - part * STEP - STEP + 1, middle - part * STEP + 1
+                    strings += _strings(content, max(0, first), min(last, len(content) - LENGTH + 1))
             counts.append(len(strings) - before)
-        ids = np.repeat(batch.column(1).to_numpy(), counts)
-        arrays = [pa.array(anchors_out, pa.int32()), pa.array(strings, pa.int64()), pa.array(ids)]
-        return pa.RecordBatch.from_arrays(arrays, ["anchor", "string", "id"])
+        anchors, ids = (np.repeat(batch.column(i).to_numpy(), counts) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(strings, pa.int64()), pa.array(ids)], ["anchor", "string", "id"])
 
-    return map_batches(docs.select("text", "id", "open"), run, "anchor int, string long, id long")
+    return map_batches(edges.select("anchor", "id", "middle", "content", "parts"), run, "anchor int, string long, id long")
 
 
 def _without_singles(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` without most of those whose hash in ``column`` occurs once; all others stay."""
     place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long")).alias(column)
-    return _likely_among(rows, rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), column)
-
-
-def _likely_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose hash in ``column`` is not in ``wanted``; all others stay."""
-    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(wanted, column, FILTER_BITS))
+    repeated = rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(repeated, column, FILTER_BITS))
     at = rows.columns.index(column)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -189,25 +229,31 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     )
     open_ = dictionary.join(stored(edges, "edge-anchors"), "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
     # Stored first, so that Spark knows its size and moves the texts only if it is large.
-    strings = stored(_string_rows(docs.join(stored(open_, "edge-phrases"), "id")), "edge-strings")
-    repeated = stored(
-        strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
-        "repeated-strings",
-    )
+    open_ = stored(open_, "open-phrases")
+    edge_phrases = stored(_edge_phrases(docs.join(open_, "id")), "edge-phrases")
+    cores = stored(_cores(edge_phrases), "cores")
+    shared = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    parts = cores.join(shared, "core").groupBy("phrase").agg(F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+    strings = stored(_string_rows(edge_phrases.join(parts, "phrase")), "edge-strings")
+    repeated = strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     known_strings = (
-        _likely_among(strings, repeated, "string")
-        .join(repeated, ["anchor", "string"])
+        strings.join(repeated.drop("last_id"), ["anchor", "string"])
         .where("id > first_id")
         .groupBy("id")
         .agg(F.collect_set("string").alias("strings"))
     )
-    joined = docs.join(known, "id", "left").join(known_strings, "id", "left").select("doc_id", "text", "known", "strings")
+    joined = (
+        docs.join(known, "id", "left")
+        .join(open_, "id", "left")
+        .join(known_strings, "id", "left")
+        .select("doc_id", "text", "known", F.when(F.col("strings").isNotNull(), F.col("open")).alias("open"), "strings")
+    )
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
-        for text, known, strings in zip(texts_of(batch), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for text, *lists in zip(texts_of(batch), *(c.to_pylist() for c in batch.columns[2:])):
             raw = text.encode("utf-8", "replace")
-            spans = repeated_spans(raw, set(known or ()), set(strings or ()))
+            spans = repeated_spans(raw, *(set(x or ()) for x in lists))
             bounds = [0, *(x for span in spans for x in span), len(raw)]
             kept = b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
             out.append((len(raw), len(raw) - len(kept), len(spans), kept))
