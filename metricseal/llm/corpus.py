@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from metricseal.sources.storage import scratch_dir, store
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
@@ -33,7 +36,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
     spark = df.sparkSession
-    return store(spark, df, scratch_dir(spark, label))
+    with shuffles_freed(spark):
+        return store(spark, df, scratch_dir(spark, label))
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query inside at the query's end, as nothing reads them later."""
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
@@ -63,8 +81,9 @@ def hash_bitmap(hashes: DataFrame, column: str, n_bits: int) -> np.ndarray:
         .select(F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, cast(at & 63 as int))").alias("bit"))
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
-        .toArrow()
     )
+    with shuffles_freed(hashes.sparkSession):
+        rows = rows.toArrow()
     bits = np.zeros(n_bits // 64, np.int64)
     bits[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return bits.view(np.uint64)

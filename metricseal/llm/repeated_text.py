@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A rolling hash of every GRAM bytes, from hashes of half as many."""
     hashes, size, factor = _BYTE_HASH[data], 1, 0x9E3779B97F4A7C15
     while size < GRAM:
-        hashes = hashes[:-size] * np.uint64(factor) + hashes[size:]
+        wider = hashes[:-size] * np.uint64(factor)
+        wider += hashes[size:]
+        hashes = wider
         size, factor = 2 * size, factor * factor % 2**64
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
@@ -93,19 +96,26 @@ def _strings(raw: bytes, start: int, end: int) -> Iterator[int]:
     return (h - (h >> 63 << 64) for h in hashes)
 
 
-def repeated_spans(raw: bytes, known: set[int], edges: set[int], known_strings: set[int]) -> list[tuple[int, int]]:
+def repeated_spans(
+    raw: bytes, shared: np.ndarray, known: set[int], edges: set[int], known_strings: set[int]
+) -> list[tuple[int, int]]:
     """The maximal runs of bytes under strings that occur earlier.
 
     These are all strings of the ``known`` phrases, those of the phrases in ``edges`` that are among
-    the ``known_strings``, and those that occur earlier in ``raw`` itself.
+    the ``known_strings``, and those that occur earlier in ``raw`` itself. The anchors of all these
+    phrases are in the bitmap ``shared``, but for those that only ``raw`` has.
     """
     anchors, _, starts, ends = phrases(raw)
     if not len(anchors):
         return []
-    _, place, times = np.unique(anchors, return_inverse=True, return_counts=True)
-    again = times[place] > 1
-    if not (again.any() or known or known_strings):
+    order = np.argsort(anchors, kind="stable")
+    same = anchors[order[1:]] == anchors[order[:-1]]
+    again = np.zeros(len(anchors), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    looked_at = again | in_bitmap(shared, anchors.view(np.uint64)) if known or known_strings else again
+    if not looked_at.any():
         return []
+    again, starts, ends = again[looked_at], starts[looked_at], ends[looked_at]
     digests = _phrase_digests(raw, starts, ends) if known or known_strings else np.zeros(len(starts), np.int64)
     turns = np.zeros(len(raw) + 1, np.int64)
     seen: set[int] = set()
@@ -125,31 +135,51 @@ def repeated_spans(raw: bytes, known: set[int], edges: set[int], known_strings:
     return list(zip(bounds[::2].tolist(), bounds[1::2].tolist()))
 
 
-def _phrase_rows(docs: DataFrame) -> DataFrame:
-    """(anchor, phrase, id): the different phrases of every document."""
+def _shared_anchors(docs: DataFrame) -> np.ndarray:
+    """A bitmap of the anchors that more than one document has, and of a few others."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
+        own = [np.unique(phrases(text.encode("utf-8", "replace"))[0]) for text in texts_of(batch)]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(own) & (FILTER_BITS - 1), pa.int32())], ["place"])
+
+    places = map_batches(docs.select("text"), run, "place int")
+    repeated = places.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return hash_bitmap(repeated.select(F.col("place").cast("long")), "place", FILTER_BITS)
+
+
+def _shared_phrases(raw: bytes, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(digest, anchor hash, its place, first start, last start + 1) of the phrases whose anchor is in the bitmap."""
+    found = phrases(raw)
+    found = [part[in_bitmap(shared, found[0].view(np.uint64))] for part in found]
+    return _phrase_digests(raw, *found[2:]), *found
+
+
+def _phrase_rows(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """(anchor, phrase, id): the different phrases of every document whose anchor may be in another one."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        anchors, digests, counts = [], [], []
         for text in texts_of(batch):
-            raw = text.encode("utf-8", "replace")
-            anchors, _, starts, ends = phrases(raw)
-            rows.append(np.unique(np.stack([anchors, _phrase_digests(raw, starts, ends)]), axis=1))
-        ids = np.repeat(batch.column(1).to_numpy(), [r.shape[1] for r in rows])
-        flat = np.concatenate(rows, axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(flat[0]), pa.array(flat[1]), pa.array(ids)], ["anchor", "phrase", "id"])
+            digest, anchor, *_ = _shared_phrases(text.encode("utf-8", "replace"), shared.value)
+            digest, first = np.unique(digest, return_index=True)
+            digests.append(digest)
+            anchors.append(anchor[first])
+            counts.append(len(first))
+        ids = np.repeat(batch.column(1).to_numpy(), counts)
+        arrays = [pa.array(np.concatenate(anchors)), pa.array(np.concatenate(digests)), pa.array(ids)]
+        return pa.RecordBatch.from_arrays(arrays, ["anchor", "phrase", "id"])
 
     return map_batches(docs.select("text", "id"), run, "anchor long, phrase long, id long")
 
 
-def _edge_phrases(docs: DataFrame) -> DataFrame:
+def _edge_phrases(docs: DataFrame, shared: Broadcast) -> DataFrame:
     """(phrase, id, anchor, middle, content): the ``open`` phrases of every document, ``middle`` being the anchor's place."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text, id_, wanted in zip(texts_of(batch), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             raw, wanted = text.encode("utf-8", "replace"), set(wanted)
-            anchors, places, starts, ends = phrases(raw)
-            digests = _phrase_digests(raw, starts, ends)
+            digests, anchors, places, starts, ends = _shared_phrases(raw, shared.value)
             for i in np.flatnonzero(np.isin(digests, list(wanted))).tolist():
                 digest, start = int(digests[i]), int(starts[i])
                 if digest in wanted:
@@ -202,23 +232,11 @@ def _string_rows(edges: DataFrame) -> DataFrame:
     return map_batches(edges.select("anchor", "id", "middle", "content", "parts"), run, "anchor int, string long, id long")
 
 
-def _without_singles(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those whose hash in ``column`` occurs once; all others stay."""
-    place = F.col(column).bitwiseAND(F.lit(FILTER_BITS - 1).cast("long")).alias(column)
-    repeated = rows.groupBy(place).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rows.sparkSession.sparkContext.broadcast(hash_bitmap(repeated, column, FILTER_BITS))
-    at = rows.columns.index(column)
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.filter(pa.array(in_bitmap(shared.value, batch.column(at).to_numpy().view(np.uint64))))
-
-    return map_batches(rows, run, rows.schema)
-
-
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs`` (doc_id, text); ``kept`` is binary."""
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("id"), "text")
-    found = stored(_without_singles(_phrase_rows(docs), "anchor"), "shared-phrases")
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_anchors(docs))
+    found = stored(_phrase_rows(docs, shared), "shared-phrases")
     dictionary = stored(found.groupBy("anchor", "phrase").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")), "phrases")
     edges = dictionary.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     known = (
@@ -227,13 +245,14 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_set("phrase").alias("known"))
     )
+    known = stored(known, "known-phrases")
     open_ = dictionary.join(stored(edges, "edge-anchors"), "anchor").groupBy(F.col("first_id").alias("id")).agg(F.collect_set("phrase").alias("open"))
     # Stored first, so that Spark knows its size and moves the texts only if it is large.
     open_ = stored(open_, "open-phrases")
-    edge_phrases = stored(_edge_phrases(docs.join(open_, "id")), "edge-phrases")
+    edge_phrases = stored(_edge_phrases(docs.join(open_, "id"), shared), "edge-phrases")
     cores = stored(_cores(edge_phrases), "cores")
-    shared = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    parts = cores.join(shared, "core").groupBy("phrase").agg(F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+    met = cores.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    parts = cores.join(met, "core").groupBy("phrase").agg(F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
     strings = stored(_string_rows(edge_phrases.join(parts, "phrase")), "edge-strings")
     repeated = strings.groupBy("anchor", "string").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     known_strings = (
@@ -242,6 +261,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_set("string").alias("strings"))
     )
+    known_strings = stored(known_strings, "known-strings")
     joined = (
         docs.join(known, "id", "left")
         .join(open_, "id", "left")
@@ -253,7 +273,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
         out = []
         for text, *lists in zip(texts_of(batch), *(c.to_pylist() for c in batch.columns[2:])):
             raw = text.encode("utf-8", "replace")
-            spans = repeated_spans(raw, *(set(x or ()) for x in lists))
+            spans = repeated_spans(raw, shared.value, *(set(x or ()) for x in lists))
             bounds = [0, *(x for span in spans for x in span), len(raw)]
             kept = b"".join(raw[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
             out.append((len(raw), len(raw) - len(kept), len(spans), kept))

@@ -41,6 +41,8 @@ def texts():
     base = {i: prose(i, 60) for i in range(20)}
     base |= {20: base[0], 21: base[1] + " end", 22: None, 23: "", 24: " \n\t", 25: prose(25, 20_000), 26: "x", 27: "a" * 400}
     base |= {28: base[2] + "\n" + base[3], 29: "é" * 80 + base[4], 30: "two  spaces \n next\n"}
+    # Copies of one text that differ in a few letters, so that passages end in the middle of words.
+    base |= {31 + i: base[5][: 40 * i] + "#" + base[5][40 * i + 1 :] for i in range(8)}
     return base
 
 
