@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
 Texts are reduced to templates: numbers, units after a number, and capitalised names
-inside a sentence become typed placeholders ("slots"), other words are lower-cased and
-stripped of punctuation. Windows of template words are hashed, and the hashes of
-documents and benchmark items are joined. Around each match the templates are compared
-word by word: a document holds an item when ``STRETCH`` or more consecutive template
+become typed placeholders ("slots"), other words are lower-cased and stripped of
+punctuation. A capitalised word that opens a sentence may be a name or an ordinary word,
+so every text is read both ways, and a match in either reading counts. Windows of
+template words are hashed, and the hashes of documents and benchmark items are joined.
+Around each match the templates are compared word by word: a document holds an item when ``STRETCH`` or more consecutive template
 words agree, most of them plain words, and the values in the slots are exchanged
 consistently (one value for another throughout). A copied question passes, and so
 does the same question with other parameters.
@@ -77,25 +78,32 @@ class _Words(dict):
 _WORDS = _Words()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(kinds, values) of the template words of ``text``.
+def templates_of(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(kinds, values) of the template words of ``text``, in each reading of its sentence starts.
 
     The kind is a word's hash or a slot's type; the value is a slot's content, 0 for words.
-    Adjacent words of a name share one slot.
+    Adjacent words of a name share one slot. The first reading takes capitalised words that
+    open a sentence for ordinary words, the second for names.
     """
     codes = np.fromiter(map(_WORDS.__getitem__, text.split()), np.uint64)
     codes = codes[codes != 0]
     if not len(codes):
-        return codes, codes
+        return []
     before = np.concatenate([[np.uint64(_ENDS)], codes[:-1]])
     number = codes & _NUM != 0
     unit = (codes & _UNIT != 0) & (before & _NUM != 0)
-    name = (codes & _CAPITAL != 0) & (before & _ENDS == 0) & ~unit
-    slot = number | unit | name
-    values = np.where(slot, codes >> np.uint64(4), np.uint64(0))
-    kinds = np.where(name, _NAME_SLOT, np.where(number, _NUMBER_SLOT, np.where(unit, _UNIT_SLOT, codes & ~np.uint64(15))))
-    first = ~(name & np.concatenate([[False], name[:-1]]))
-    return kinds.astype(np.uint64)[first], np.add.reduceat(values, np.flatnonzero(first))
+    capital = (codes & _CAPITAL != 0) & ~unit
+    opens = before & _ENDS != 0
+    words = np.where(number, np.uint64(_NUMBER_SLOT), np.where(unit, np.uint64(_UNIT_SLOT), codes & ~np.uint64(15)))
+
+    def reading(name: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = np.where(number | unit | name, codes >> np.uint64(4), np.uint64(0))
+        first = ~name | opens
+        first[1:] |= ~name[:-1]
+        return np.where(name, np.uint64(_NAME_SLOT), words)[first], np.add.reduceat(values, np.flatnonzero(first))
+
+    inside = capital & ~opens
+    return [reading(inside), reading(capital)] if (capital & opens).any() else [reading(inside)]
 
 
 def window_hashes(kinds: np.ndarray) -> np.ndarray:
@@ -125,8 +133,8 @@ def _surroundings(ids: pa.Array, texts: list[str], bits: np.ndarray | None) -> p
     """The chosen windows with the template words around them; ``bits`` leaves out windows that no item has."""
     rows, hashes_out, kinds_out, values_out = [], [], [], []
     span = WINDOW + 2 * _REACH
-    for row, text in enumerate(texts):
-        kinds, values = template(text)
+    readings = ((row, *reading) for row, text in enumerate(texts) for reading in templates_of(text))
+    for row, kinds, values in readings:
         hashes = window_hashes(kinds)
         if bits is not None:
             known = in_bitmap(bits, hashes)
@@ -163,7 +171,8 @@ def shared_stretch(kinds: np.ndarray, values: np.ndarray, item_kinds: np.ndarray
     slots = theirs != 0
     pairs = set(zip(ours[slots].tolist(), theirs[slots].tolist()))
     consistent = len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
-    words = int((~slots).sum())
+    # A capitalised word that stayed the same is as good as a plain word, be it a name or not.
+    words = int((~slots | (item_kinds[left:right] == _NAME_SLOT) & (ours == theirs)).sum())
     return right - left, sum(a != b for a, b in pairs), right - left >= STRETCH and 2 * words >= right - left and consistent
 
 

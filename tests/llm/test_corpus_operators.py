@@ -185,3 +185,16 @@ def test_benchmark_questions(spark):
     assert got[1].item_id == 7 and got[1].changed_slots == 0
     assert got[2].item_id == 7 and got[2].changed_slots > 0
     assert not {4, 5, 6} & got.keys()
+
+
+def held(spark, items, texts):
+    """Pairs of places in ``texts`` and ``items``, where the text holds the item."""
+    tables = [spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items))]
+    return {(r.doc_id, r.item_id) for r in templates.benchmark_matches(*tables).collect()}
+
+
+def test_benchmark_questions_with_other_names_at_sentence_starts(spark):
+    item = "Anna has 12 red pens. Lucas has 7 blue pens. Maria has 5 green pens. Together they need 40 pens for school."
+    other = item.replace("Anna", "Boris").replace("Lucas", "Emil").replace("Maria", "Clara")
+    within = other.replace("school. Together", "school, together").replace("pens. Together", "pens; together")
+    assert held(spark, [item], [other, f"{prose(1, 30)} {other} {prose(2, 30)}", within, prose(3, 60)]) == {(0, 0), (1, 0), (2, 0)}
