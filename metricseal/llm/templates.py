@@ -5,8 +5,9 @@ become typed placeholders ("slots"), other words are lower-cased and stripped of
 punctuation. A capitalised word that opens a sentence may be a name or an ordinary word,
 so every text is read both ways, and a match in either reading counts. Windows of
 template words are hashed, and the hashes of documents and benchmark items are joined.
-Around each match the templates are compared word by word: a document holds an item when ``STRETCH`` or more consecutive template
-words agree, most of them plain words, and the values in the slots are exchanged
+Around each match the templates are compared word by word: a document holds an item when
+``STRETCH`` or more consecutive template words agree, and either all slots hold the same
+values, or most of the words are plain and the values in the slots are exchanged
 consistently (one value for another throughout). A copied question passes, and so
 does the same question with other parameters.
 
@@ -14,14 +15,19 @@ Of every ``STRETCH`` consecutive template words the window with the smallest has
 joined, which is the same one wherever the words stand. Before the join, documents
 drop windows that no item has, by a bitmap of fixed size over the benchmark's hashes.
 
-Defined results: null and empty texts match nothing. Items shorter than ``STRETCH``
-template words cannot be told from ordinary phrases and are never reported. Repeated
-rows of either table give the same result as one.
+Items shorter than ``STRETCH`` template words are joined as a whole, by one hash. With
+fewer plain words than half of ``STRETCH`` their templates cannot be told from ordinary
+phrases, so these are reported only where the values in the slots are the same too.
+
+Defined results: null and empty texts match nothing. Chinese and Japanese characters
+count as a word each; other scripts without spaces are compared by the pieces between
+their spaces. Repeated rows of either table give the same result as one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +54,9 @@ UNITS = frozenset(
 )
 _NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/]*(%|[a-z]{1,3}/?[a-z]?)?$", re.IGNORECASE)
 _NUMBER_STARTS = frozenset("0123456789$€£+-")
-_EDGES = "\"'`.,;:!?()[]{}<>*#&%$|_-–—…“”‘’«»¿¡"
+_EDGES = "\"'`.,;:!?()[]{}<>*#&%$|_-–—…“”‘’«»¿¡、。，．！？；：（）「」『』《》【】・"
+#: Chinese characters and Japanese syllables, which are written without spaces.
+_CHARACTER = re.compile("[\u3005-\u3007\u3041-\u3096\u30a1-\u30fa\u30fc\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 _CAPITAL, _ENDS, _NUM, _UNIT = 1, 2, 4, 8
 _NAME_SLOT, _NUMBER_SLOT, _UNIT_SLOT = 16, 32, 48
@@ -85,6 +93,8 @@ def templates_of(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     Adjacent words of a name share one slot. The first reading takes capitalised words that
     open a sentence for ordinary words, the second for names.
     """
+    if not text.isascii():
+        text = _CHARACTER.sub(r" \g<0> ", text)
     codes = np.fromiter(map(_WORDS.__getitem__, text.split()), np.uint64)
     codes = codes[codes != 0]
     if not len(codes):
@@ -106,17 +116,29 @@ def templates_of(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
     return [reading(inside), reading(capital)] if (capital & opens).any() else [reading(inside)]
 
 
-def window_hashes(kinds: np.ndarray) -> np.ndarray:
-    """A hash of every window of template words."""
-    n = len(kinds) - WINDOW + 1
+def window_hashes(kinds: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """A hash of every window of ``size`` template words."""
+    n = len(kinds) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
+    for i in range(size):
         total = total * np.uint64(0x9E3779B97F4A7C15) + kinds[i : i + n]
     return (total ^ (total >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def short_item_hashes(kinds: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of ``size`` template words: the hash that joins it to a whole item, and one of its values.
+
+    With few plain words the values are part of the first hash.
+    """
+    hashes, contents = window_hashes(kinds, size), window_hashes(values, size)
+    if len(hashes):
+        few = 2 * np.convolve(values == 0, np.ones(size, np.int64), "valid") < STRETCH
+        hashes = ~np.where(few, hashes + contents * np.uint64(3), hashes)
+    return hashes, contents
+
+
 def chosen_windows(hashes: np.ndarray) -> np.ndarray:
     """Whether each window has the smallest hash in some stretch of ``STRETCH`` words."""
     chosen = np.zeros(len(hashes), bool)
@@ -129,51 +151,80 @@ def chosen_windows(hashes: np.ndarray) -> np.ndarray:
 _WINDOWS = "id long, hash long, kinds array<long>, values array<long>"
 
 
-def _surroundings(ids: pa.Array, texts: list[str], bits: np.ndarray | None) -> pa.RecordBatch:
-    """The chosen windows with the template words around them; ``bits`` leaves out windows that no item has."""
-    rows, hashes_out, kinds_out, values_out = [], [], [], []
-    span = WINDOW + 2 * _REACH
-    readings = ((row, *reading) for row, text in enumerate(texts) for reading in templates_of(text))
-    for row, kinds, values in readings:
-        hashes = window_hashes(kinds)
-        if bits is not None:
-            known = in_bitmap(bits, hashes)
-            if not known.any():
-                continue
-            picked = np.flatnonzero(known & chosen_windows(hashes))
-        else:
-            picked = np.flatnonzero(chosen_windows(hashes))
-        if len(picked):
-            pad = np.zeros(_REACH, np.uint64)
-            rows += [row] * len(picked)
-            hashes_out.append(hashes[picked])
-            for source, out in ((kinds, kinds_out), (values, values_out)):
-                padded = np.concatenate([pad, source, pad])
-                out.append(padded[picked[:, None] + np.arange(span)])
-    wide = lambda parts: pa.ListArray.from_arrays(
-        pa.array(np.arange(len(rows) + 1) * span, pa.int32()),
-        pa.array(np.concatenate([p.ravel() for p in parts] or [np.zeros(0, np.uint64)]).view(np.int64)),
-    )
-    flat = np.concatenate(hashes_out or [np.zeros(0, np.uint64)]).view(np.int64)
+def _picked(
+    kinds: np.ndarray, values: np.ndarray, bits: np.ndarray | None, short: list[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(hashes, kinds, values) of the windows to join, a row for each with the template words around it."""
+    hashes = window_hashes(kinds)
+    known = np.ones(len(hashes), bool) if bits is None else in_bitmap(bits, hashes)
+    if known.any():
+        at = np.flatnonzero(known & chosen_windows(hashes))
+        around = at[:, None] + np.arange(WINDOW + 2 * _REACH)
+        yield hashes[at], np.pad(kinds, _REACH)[around], np.pad(values, _REACH)[around]
+    for size in short:
+        hashes, contents = short_item_hashes(kinds, values, size)
+        at = np.arange(len(hashes)) if bits is None else np.flatnonzero(in_bitmap(bits, hashes))
+        if len(at):
+            at = at[np.unique(hashes[at] + contents[at] * np.uint64(5), return_index=True)[1]]
+            around = at[:, None] + np.arange(size)
+            yield hashes[at], kinds[around], values[around]
+
+
+def _surroundings(ids: pa.Array, texts: list[str], bits: np.ndarray | None, short: list[int]) -> pa.RecordBatch:
+    """The windows of each text that are joined, with the template words around them.
+
+    For documents, ``bits`` leaves out windows that no item has, and ``short`` holds the
+    lengths of the items that are joined as a whole. Both are empty for the items themselves.
+    """
+    rows, sizes, parts = [], [0], [(np.zeros(0, np.uint64),) * 3]
+    for row, text in enumerate(texts):
+        for kinds, values in templates_of(text):
+            whole = [len(kinds)] if bits is None and len(kinds) < STRETCH else short
+            for part in _picked(kinds, values, bits, whole):
+                rows += [row] * len(part[0])
+                sizes += [part[1].shape[1]] * len(part[0])
+                parts.append(part)
+    hashes, kinds, values = (pa.array(np.concatenate([p.ravel() for p in column]).view(np.int64)) for column in zip(*parts))
+    offsets = pa.array(np.cumsum(sizes), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(rows, pa.int64())), pa.array(flat), wide(kinds_out), wide(values_out)],
+        [ids.take(pa.array(rows, pa.int64())), hashes, *(pa.ListArray.from_arrays(offsets, flat) for flat in (kinds, values))],
         ["id", "hash", "kinds", "values"],
     )
 
 
-def shared_stretch(kinds: np.ndarray, values: np.ndarray, item_kinds: np.ndarray, item_values: np.ndarray) -> tuple[int, int, bool]:
-    """(template words in agreement around the middle window, slots with another value, accepted)."""
-    same = (kinds == item_kinds) & (kinds != 0)
-    left = _REACH - int((~same[:_REACH][::-1]).argmax() if not same[:_REACH].all() else _REACH)
-    after = same[_REACH:]
-    right = _REACH + int((~after).argmax() if not after.all() else len(after))
-    ours, theirs = values[left:right], item_values[left:right]
-    slots = theirs != 0
-    pairs = set(zip(ours[slots].tolist(), theirs[slots].tolist()))
+def _changes(kinds: np.ndarray, values: np.ndarray, item_values: np.ndarray) -> int | None:
+    """How many values were exchanged for another in agreeing template words; None if they are no copy of the item's."""
+    slots = item_values != 0
+    pairs = set(zip(values[slots].tolist(), item_values[slots].tolist()))
+    changed = sum(a != b for a, b in pairs)
+    if not changed:
+        return 0
     consistent = len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
     # A capitalised word that stayed the same is as good as a plain word, be it a name or not.
-    words = int((~slots | (item_kinds[left:right] == _NAME_SLOT) & (ours == theirs)).sum())
-    return right - left, sum(a != b for a, b in pairs), right - left >= STRETCH and 2 * words >= right - left and consistent
+    words = int((~slots | (kinds == _NAME_SLOT) & (values == item_values)).sum())
+    return changed if consistent and 2 * words >= max(len(kinds), STRETCH) else None
+
+
+def shared_stretch(kinds: np.ndarray, values: np.ndarray, item_kinds: np.ndarray, item_values: np.ndarray) -> tuple[int, int, bool]:
+    """(template words in agreement around the joined window, slots with another value, accepted).
+
+    Where the whole agreement is no copy, the longest part of it that is one counts.
+    """
+    same = (kinds == item_kinds) & (kinds != 0)
+    left, right = 0, len(same)
+    if right >= STRETCH:
+        differs = np.flatnonzero(~same)
+        left = int(differs[differs < _REACH].max(initial=-1)) + 1
+        right = int(differs[differs >= _REACH].min(initial=right))
+    elif not same.all():
+        return 0, 0, False
+    for length in range(right - left, min(STRETCH, len(same)) - 1, -1):
+        for start in range(left, right - length + 1):
+            part = slice(start, start + length)
+            changed = _changes(kinds[part], values[part], item_values[part])
+            if changed is not None:
+                return length, changed, True
+    return right - left, 0, False
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -182,14 +233,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs (doc_id, text), ``benchmark`` (item_id, text). ``matched_words`` is the
     longest agreement seen around one window; ``changed_slots`` is 0 for plain copies.
     """
-    as_windows = lambda df, key, bits: map_batches(
+    as_windows = lambda df, key, bits, short: map_batches(
         df.select(F.col(key).cast("long").alias("id"), "text"),
-        lambda batch: _surroundings(batch.column(0), texts_of(batch), bits),
+        lambda batch: _surroundings(batch.column(0), texts_of(batch), bits, short),
         _WINDOWS,
     )
-    items = stored(as_windows(benchmark, "item_id", None).distinct(), "benchmark-windows")
+    items = stored(as_windows(benchmark, "item_id", None, []).distinct(), "benchmark-windows")
     bits = hash_bitmap(items, "hash", FILTER_BITS)
-    found = stored(as_windows(docs, "doc_id", bits), "document-windows")
+    short = [r.size for r in items.select(F.size("kinds").alias("size")).where(F.col("size") < STRETCH).distinct().collect()]
+    found = stored(as_windows(docs, "doc_id", bits, short), "document-windows")
     pairs = found.join(
         items.select("hash", F.col("id").alias("item_id"), F.col("kinds").alias("item_kinds"), F.col("values").alias("item_values")),
         "hash",

@@ -198,3 +198,11 @@ def test_benchmark_questions_with_other_names_at_sentence_starts(spark):
     other = item.replace("Anna", "Boris").replace("Lucas", "Emil").replace("Maria", "Clara")
     within = other.replace("school. Together", "school, together").replace("pens. Together", "pens; together")
     assert held(spark, [item], [other, f"{prose(1, 30)} {other} {prose(2, 30)}", within, prose(3, 60)]) == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_copies_of_short_questions_and_number_tables(spark):
+    short, chinese, table = "What is the capital of Australia?", "中国的首都是哪里？", "3 + 4 = 7, 5 + 6 = 11, 8 + 9 = 17, 2 + 7 = 9, 1 + 5 = 6"
+    apples = "Anna buys 3 apples for 2 dollars each and pays at the till. How much?"
+    texts = [f"{prose(1, 9)} {short} Canberra.", f"请问{chinese}北京。", f"{prose(2, 9)} {table}", short.replace("Australia", "France")]
+    texts += ["4 + 8 = 12, 7 + 9 = 16, 3 + 3 = 6, 6 + 8 = 14, 2 + 9 = 11", apples.replace("3", "7").replace("Anna", "Boris"), prose(3, 60), short]
+    assert held(spark, [short, chinese, table, apples], texts) == {(0, 0), (7, 0), (1, 1), (2, 2), (5, 3)}
