@@ -7,9 +7,9 @@ so every text is read both ways, and a match in either reading counts. Windows o
 template words are hashed, and the hashes of documents and benchmark items are joined.
 Around each match the templates are compared word by word: a document holds an item when
 ``STRETCH`` or more consecutive template words agree, and either all slots hold the same
-values, or most of the words are plain and the values in the slots are exchanged
-consistently (one value for another throughout). A copied question passes, and so
-does the same question with other parameters.
+values, or most of the words are plain and every name is exchanged for the same other
+name throughout. Numbers and units may change freely, as small numbers often coincide. A
+copied question passes, and so does the same question with other parameters.
 
 Of every ``STRETCH`` consecutive template words the window with the smallest hash is
 joined, which is the same one wherever the words stand. Before the join, documents
@@ -199,9 +199,11 @@ def _changes(kinds: np.ndarray, values: np.ndarray, item_values: np.ndarray) ->
     changed = sum(a != b for a, b in pairs)
     if not changed:
         return 0
-    consistent = len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    name = kinds == _NAME_SLOT
+    names = set(zip(values[name].tolist(), item_values[name].tolist()))
+    consistent = len(names) == len({b for _, b in names})
     # A capitalised word that stayed the same is as good as a plain word, be it a name or not.
-    words = int((~slots | (kinds == _NAME_SLOT) & (values == item_values)).sum())
+    words = int((~slots | name & (values == item_values)).sum())
     return changed if consistent and 2 * words >= max(len(kinds), STRETCH) else None
 
 

@@ -206,3 +206,12 @@ def test_copies_of_short_questions_and_number_tables(spark):
     texts = [f"{prose(1, 9)} {short} Canberra.", f"请问{chinese}北京。", f"{prose(2, 9)} {table}", short.replace("Australia", "France")]
     texts += ["4 + 8 = 12, 7 + 9 = 16, 3 + 3 = 6, 6 + 8 = 14, 2 + 9 = 11", apples.replace("3", "7").replace("Anna", "Boris"), prose(3, 60), short]
     assert held(spark, [short, chinese, table, apples], texts) == {(0, 0), (7, 0), (1, 1), (2, 2), (5, 3)}
+
+
+def test_numbers_of_questions_may_coincide_but_names_stay_consistent(spark):
+    boxes = "Tom packs 4 boxes with 6 lamps into the van and drives to the shop."
+    loaves = "The baker sells 3 loaves and 3 rolls while the old clerk counts every coin again."
+    letters = "Each day Anna sends Boris a long letter and Anna waits until the clerk answers."
+    texts = [boxes.replace("4", "5").replace("6", "5"), loaves.replace("3 l", "4 l").replace("3 r", "5 r")]
+    texts += [letters.replace("Anna", "Clara"), letters.replace("Anna w", "Emil w"), letters.replace("Anna", "Boris")]
+    assert held(spark, [boxes, loaves, letters], texts) == {(0, 0), (1, 1), (2, 2), (4, 2)}
