@@ -1,24 +1,26 @@
 """Scoring texts with a hidden Markov language model trained on the corpus.
 
-Latent states emit word classes: every frequent word is a class of its own, all others
-share classes by their ending. Within a shared class a word's probability follows its
-count. Baum-Welch runs over all training documents: each pass computes expected counts
-per partition, and Spark adds them up. Scoring uses the scaled forward recursion over
-whole documents, so a text's probability is exact under the model.
-
-Words that are neither frequent nor short never travel to the driver: their counts stay in
-a table that is joined with the documents' rarer words. What every task gets is a table of at
+Latent states emit words, and every word of the training documents has emission
+probabilities of its own. Baum-Welch runs over all training documents, each taken whole.
+Scoring uses the scaled forward recursion over whole documents, so a text's probability
+is exact under the model. Every word counts once more than it occurs, spread evenly over
+the states, and so do all unseen words together: with one state the model is the
+smoothed word counts.
+
+Documents are held in blocks with a list of their distinct rarer words. The expected
+counts of these words by state stay in a table. In each pass it is joined with the lists,
+and the blocks' new counts are added up by word. What every task gets is a table of at
 most ``FREQUENT`` words of at most ``MAX_BYTES`` bytes, whatever the size of the corpus.
 
 Defined results: a null text counts as empty and holds only the end token. Rows that
 repeat are scored each, and count each in training. Without training documents every
-token is unknown and every score is 0 or follows the untrained states.
+token is unknown and the scores follow the untrained states.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from zlib import crc32
@@ -33,14 +35,14 @@ from metricseal.llm.corpus import fold_of, read_texts, stored, texts_of
 FOLDS, HELD_OUT_FOLD = 7, 2
 STATES = 4
 PASSES = 4
-#: Words whose counts every task holds, and how many of them are classes of their own.
-FREQUENT, OWN_CLASS = 16_384, 3_840
+#: Words whose emissions every task holds.
+FREQUENT = 16_384
 MAX_BYTES = 64
+#: Before training, rarer words with the same ending are emitted alike.
 ENDINGS = 256
 END = b""
-#: Longer documents are trained on in pieces of so many tokens; scoring never cuts them.
-TRAINING_TOKENS = 1_024
-_TOKENS_AT_ONCE = 1_000_000
+#: A block of documents is closed when it holds so many tokens.
+_BLOCK_TOKENS = 1_000_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -66,80 +68,68 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Token counts of the training documents: totals, the frequent words, and the weight of each ending's class."""
+    """Token counts of the training documents: totals and the frequent words."""
 
     tokens: int
     distinct: int
-    rank: dict[bytes, int]
-    log_counts: np.ndarray
-    own: int
-    classes: np.ndarray
-    log_weights: np.ndarray
+    words: list[bytes]
+    counts: np.ndarray
 
-    @property
-    def n_classes(self) -> int:
-        return self.own + ENDINGS
 
-
-def _ending(word: bytes) -> int:
+def _ending(word: str) -> int:
     """A number for the last two characters."""
-    last = word[-2:]
-    return crc32(last if last.isascii() else word.decode()[-2:].encode()) % ENDINGS
+    return crc32(word[-2:].encode()) % ENDINGS
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    ending = (F.crc32(F.expr("right(word, 2)").cast("binary")) % ENDINGS).alias("ending")
-    sums = counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).first()
     frequent = counts.where(F.octet_length("word") <= MAX_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    words, n = [r.word.encode() for r in frequent], np.array([r.n for r in frequent], float)
-    own = min(OWN_CLASS, len(words))
-    weights = np.ones(ENDINGS)
-    for row in sums:
-        weights[row.ending] += row.n + row.words
-    endings = np.array([_ending(w) for w in words], np.int64)
-    np.subtract.at(weights, endings[:own], n[:own] + 1)
-    classes = np.where(np.arange(len(words)) < own, np.arange(len(words)), own + endings)
-    return Vocabulary(
-        sum(r.n for r in sums), sum(r.words for r in sums), {w: i for i, w in enumerate(words)}, np.log10(n + 1), own, classes, np.log10(weights)
-    )
+    return Vocabulary(sums.n or 0, sums.words, [r.word.encode() for r in frequent], np.array([r.n for r in frequent], float))
+
 
+class _Block:
+    """Documents as word numbers, end to end: ranks of frequent words, then places in the block's own word list."""
 
-_SEQUENCES = (
-    "doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent_log double, within_log double,"
-    " classes binary, rarer array<string>"
-)
+    def __init__(self, held_out: bool) -> None:
+        self.held_out, self.ids, self.codes, self.tokens, self.rarer = held_out, [], [], 0, {}
 
+    def add(self, doc_id: int | None, text: str, rank: dict[bytes, int]) -> None:
+        words = tokens(text)
+        codes = np.fromiter(map(rank.get, words, repeat(-1)), np.int64, len(words))
+        own = np.flatnonzero(codes < 0)
+        codes[own] = [len(rank) + self.rarer.setdefault(words[i], len(self.rarer)) for i in own]
+        self.ids.append(doc_id)
+        self.codes.append(codes.astype("<u4"))
+        self.tokens += len(words)
 
-def class_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every document as a sequence of word classes, with what the frequent words add to its scores."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    def record(self) -> pa.RecordBatch:
+        lengths = np.array([len(c) for c in self.codes], "<i8")
+        words = pa.array([list(self.rarer)], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
+        columns = [pa.array([self.held_out]), pa.array([self.ids], pa.list_(pa.int64()))]
+        columns += [pa.array([lengths.tobytes()]), pa.array([np.concatenate(self.codes).tobytes()]), words]
+        return pa.RecordBatch.from_arrays(columns, ["held_out", "ids", "lengths", "codes", "words"])
 
-    def encode(text: str) -> tuple:
-        v, words = shared.value, tokens(text)
-        ranks = np.fromiter(map(v.rank.get, words, repeat(-1)), np.int64, len(words))
-        found = ranks >= 0
-        rarer = [words[i] for i in np.flatnonzero(~found)]
-        classes = np.empty(len(words), np.int64)
-        known = ranks[found]
-        classes[found] = v.classes[known]
-        classes[~found] = [v.own + _ending(w) for w in rarer]
-        shared_class = classes >= v.own
-        within = v.log_counts[known[known >= v.own]].sum() - v.log_weights[classes[shared_class] - v.own].sum()
-        return len(words), len(known), v.log_counts[known].sum(), within, classes.astype("<u2").tobytes(), rarer
+
+def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All documents in blocks, training and held-out ones apart."""
+    shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary.words)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.string())]
+        blocks = {side: _Block(side) for side in (False, True)}
         for batch in batches:
-            texts = texts_of(batch)
-            for start in range(0, len(texts), 2_000):
-                columns = zip(*map(encode, texts[start : start + 2_000]))
-                arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
-                ids = [batch.column(i).slice(start, 2_000) for i in (0, 1)]
-                names = ["doc_id", "held_out", "n_tokens", "n_frequent", "frequent_log", "within_log", "classes", "rarer"]
-                yield pa.RecordBatch.from_arrays([*ids, *arrays], names)
+            for doc_id, side, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts_of(batch)):
+                blocks[side].add(doc_id, text, shared.value)
+                if blocks[side].tokens >= _BLOCK_TOKENS:
+                    yield blocks[side].record()
+                    blocks[side] = _Block(side)
+        yield from (b.record() for b in blocks.values() if b.ids)
 
     held_out = (fold_of(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out")
-    return docs.select(F.col("doc_id").cast("long"), held_out, "text").mapInArrow(run, _SEQUENCES)
+    return (
+        docs.select(F.col("doc_id").cast("long"), held_out, "text")
+        .mapInArrow(run, "held_out boolean, ids array<long>, lengths binary, codes binary, words array<string>")
+        .withColumn("block", F.monotonically_increasing_id())
+    )
 
 
 @dataclass
@@ -151,19 +141,12 @@ class MarkovModel:
     emit: np.ndarray
 
     @staticmethod
-    def untrained(classes: int, states: int = STATES, seed: int = 7) -> MarkovModel:
+    def untrained(words: int, states: int = STATES, seed: int = 7) -> MarkovModel:
         draw = np.random.default_rng(seed)
-        emit = draw.uniform(0.5, 1.5, (states, classes))
+        emit = draw.uniform(0.5, 1.5, (states, words))
         move = draw.uniform(0.5, 1.5, (states, states))
         return MarkovModel(np.full(states, 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
-    @staticmethod
-    def from_counts(counts: np.ndarray, classes: int, states: int = STATES) -> MarkovModel:
-        """Re-estimated from expected counts, with a little added so that nothing is impossible."""
-        start, move, emit = np.split(counts + 1e-2, [states, states + states * states])
-        move, emit = move.reshape(states, states), emit.reshape(states, classes)
-        return MarkovModel(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
-
 
 def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences from longest to shortest: their order, where each starts, and how many are open at each step."""
@@ -219,41 +202,75 @@ def expected_counts(model: MarkovModel, flat: np.ndarray, lengths: np.ndarray) -
     return np.concatenate([posterior[starts].sum(axis=0), (moves * model.move).ravel(), *emits])
 
 
-def _flat(classes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.frombuffer(c, "<u2") for c in classes.to_pylist()]
-    return np.concatenate(parts).astype(np.int64), np.array([len(p) for p in parts], np.int64)
+_BY_STATE = [f"state_{k}" for k in range(STATES)]
+_COUNTS = ", ".join(["place int", "word string", *(f"{name} double" for name in _BY_STATE)])
+
+
+def _with_rarer(blocks: DataFrame, counts: DataFrame, fn: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``fn`` to each block and the rows of ``counts`` for the words in its list, numbered by ``at``."""
+    lists = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("at", "word"))
+    known = lists.join(counts, "word").select("of_block", "at", *_BY_STATE)
+    return blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(fn, schema)
 
 
-def train(sequences: DataFrame, classes: int, passes: int = PASSES) -> MarkovModel:
-    """Baum-Welch over all rows of ``sequences`` (classes)."""
-    model = MarkovModel.untrained(classes)
+def _contents(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(word numbers of all documents, their lengths)."""
+    codes, lengths = (block[name][0].as_py() for name in ("codes", "lengths"))
+    return np.frombuffer(codes, "<u4").astype(np.int64), np.frombuffer(lengths, "<i8")
+
+
+def _rarer_counts(block: pa.Table, known: pa.Table) -> np.ndarray:
+    """Expected counts by state of the words in the block's list; 0 for words that no training document has."""
+    counts = np.zeros((STATES, len(block["words"][0])))
+    for k, name in enumerate(_BY_STATE):
+        counts[k, known["at"].to_numpy()] = known[name].to_numpy()
+    return counts
+
+
+def _block_counts(model: MarkovModel, block: pa.Table, rarer: np.ndarray) -> pa.Table:
+    """Expected counts of a block: a row for each word, then the starts and each state's transitions."""
+    here = MarkovModel(model.start, model.move, np.hstack([model.emit, rarer]))
+    frequent = model.emit.shape[1]
+    other, emits = np.split(expected_counts(here, *_contents(block)), [STATES + STATES * STATES])
+    emits = emits.reshape(STATES, -1)
+    rows = np.hstack([emits[:, :frequent], other.reshape(-1, STATES).T, emits[:, frequent:]])
+    held = frequent + 1 + STATES
+    places = pa.array(np.r_[np.arange(held), np.full(rarer.shape[1], -1)], pa.int32())
+    words = pa.concat_arrays([pa.nulls(held, pa.string()), block["words"].combine_chunks().flatten().cast(pa.string())])
+    return pa.table([places, words, *map(pa.array, rows)], ["place", "word", *_BY_STATE])
+
+
+def train(blocks: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> tuple[MarkovModel, np.ndarray, DataFrame]:
+    """Baum-Welch over all ``blocks``: the model of the frequent words, each state's total, and the rarer words' counts."""
+    frequent = len(vocabulary.words)
+    model = MarkovModel.untrained(frequent)
+    endings = np.random.default_rng(11).uniform(0.5, 1.5, (STATES, ENDINGS)) / max(frequent, 1)
+    totals, rarer = np.full(STATES, (vocabulary.distinct + 1) / STATES), None
     for _ in range(passes):
 
-        def count(batches: Iterator[pa.RecordBatch], model: MarkovModel = model) -> Iterator[pa.RecordBatch]:
-            total = 0
+        def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, batch.num_rows, 2_000):
-                    flat, lengths = _flat(batch.column(0).slice(start, 2_000))
-                    pieces = -(-lengths // TRAINING_TOKENS)
-                    cut = np.full(pieces.sum(), TRAINING_TOKENS)
-                    cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * TRAINING_TOKENS
-                    ends = np.cumsum(cut)
-                    first = 0
-                    while first < len(cut):
-                        done = ends[first] - cut[first]
-                        last = max(first + 1, int(np.searchsorted(ends, done + _TOKENS_AT_ONCE, side="right")))
-                        total = total + expected_counts(model, flat[done : ends[last - 1]], cut[first:last])
-                        first = last
-            if not np.isscalar(total):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "n"])
-
-        sums = sequences.select("classes").mapInArrow(count, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-        if not sums.num_rows:
+                for row in range(batch.num_rows):
+                    block = pa.Table.from_batches([batch.slice(row, 1)])
+                    alike = np.array([_ending(w) for w in block["words"][0].as_py()], np.int64)
+                    yield from _block_counts(model, block, endings[:, alike]).combine_chunks().to_batches()
+
+        def later(block: pa.Table, known: pa.Table) -> pa.Table:
+            return _block_counts(model, block, (_rarer_counts(block, known) + 1 / STATES) / totals[:, None])
+
+        counted = blocks.mapInArrow(first, _COUNTS) if rarer is None else _with_rarer(blocks, rarer, later, _COUNTS)
+        counts = stored(counted.groupBy("place", "word").agg(*(F.sum(c).alias(c) for c in _BY_STATE)), "expected-counts")
+        rarer = counts.where("place < 0")
+        held = counts.where("place >= 0").orderBy("place").select(*_BY_STATE).toArrow()
+        if not held.num_rows:
             break
-        counts = np.zeros(sums.num_rows)
-        counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
-        model = MarkovModel.from_counts(counts, classes)
-    return model
+        emits, start, move = np.split(np.stack([c.to_numpy() for c in held.columns], axis=1), [frequent, frequent + 1])
+        sums = rarer.agg(*(F.sum(c) for c in _BY_STATE)).first()
+        totals = emits.sum(axis=0) + np.array([n or 0.0 for n in sums]) + (vocabulary.distinct + 1) / STATES
+        # A little is added to starts and transitions, so that nothing is impossible.
+        start, move = start[0] + 1e-2, move + 1e-2
+        model = MarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), ((emits + 1 / STATES) / totals).T)
+    return model, totals, rarer
 
 
 def text_log_probabilities(docs: DataFrame) -> DataFrame:
@@ -262,38 +279,32 @@ def text_log_probabilities(docs: DataFrame) -> DataFrame:
     ``base_score`` is the log10 probability by smoothed word counts alone, ``score`` that of the hidden Markov model.
     """
     training = docs.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
-    counts = stored(token_counts(training), "token-counts")
-    vocabulary = build_vocabulary(counts)
-    sequences = stored(class_sequences(docs, vocabulary).withColumn("row", F.monotonically_increasing_id()), "class-sequences")
-    model = train(sequences.where("not held_out"), vocabulary.n_classes)
-
-    def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(log_likelihoods(model, *_flat(batch.column(1))))], ["row", "hidden_log"])
-
-    hidden = sequences.select("row", "classes").mapInArrow(likelihood, "row long, hidden_log double")
-    rarer = (
-        sequences.select("row", F.explode("rarer").alias("word"))
-        .join(counts, "word")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("rarer_log"), F.count(F.lit(1)).alias("n_rarer"))
-    )
-    total = F.col("frequent_log") + F.coalesce("rarer_log", F.lit(0.0))
+    vocabulary = build_vocabulary(stored(token_counts(training), "token-counts"))
+    blocks = stored(word_blocks(docs, vocabulary), "word-blocks")
+    model, totals, rarer = train(blocks.where("not held_out"), vocabulary)
     smoothed = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
-    return (
-        sequences.select("row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent_log", "within_log")
-        .join(hidden, "row")
-        .join(rarer, "row", "left")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (F.col("n_frequent") + F.coalesce("n_rarer", F.lit(0))).alias("n_known"),
-            F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-            (total - F.col("n_tokens") * smoothed).alias("base_score"),
-            (F.col("hidden_log") + F.col("within_log") + F.coalesce("rarer_log", F.lit(0.0))).alias("score"),
-        )
-    )
+    frequent, train_tokens = vocabulary.counts, vocabulary.tokens
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        flat, lengths = _contents(block)
+        counts = _rarer_counts(block, known)
+        here = MarkovModel(model.start, model.move, np.hstack([model.emit, (counts + 1 / STATES) / totals[:, None]]))
+        # A word's expected counts add up to its occurrences.
+        occurs = np.concatenate([frequent, counts.sum(axis=0).round()])[flat]
+        starts = np.cumsum(lengths) - lengths
+        columns = {
+            "doc_id": block["ids"].combine_chunks().flatten(),
+            "held_out": np.full(len(lengths), block["held_out"][0].as_py()),
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat((occurs > 0).astype(np.int64), starts),
+            "train_tokens": np.full(len(lengths), train_tokens),
+            "base_score": np.add.reduceat(np.log10(occurs + 1), starts) - lengths * smoothed,
+            "score": log_likelihoods(here, flat, lengths),
+        }
+        return pa.table(columns)
+
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return _with_rarer(blocks, rarer, score, schema)
 
 
 def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

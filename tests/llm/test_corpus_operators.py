@@ -150,6 +150,14 @@ def test_language_model_base_scores(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_language_model_learns_each_rare_word(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 3)
+    ways = ["amxx red", "boxx blue", "amxx blue", "boxx red"]
+    rows = [(i, " ".join([ways[i % 2]] * 6 + ["red blue"])) for i in range(400)] + [(1_000 + i, " ".join([w] * 6)) for i, w in enumerate(ways)]
+    got = {r.doc_id: r.score for r in language_model.text_log_probabilities(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[1_000] + got[1_001] > got[1_002] + got[1_003] + 0.5
+
+
 def test_token_files_and_byte_bpe(spark, docs, texts, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as file:
         definition = file.read()
