@@ -119,3 +119,48 @@ union all select 'month', date_trunc('month', day)::date, count(distinct user_id
 union all select 'rolling_28_days', d.day, count(distinct user_id)
   from days d join usage_fact u on u.day between d.day - 27 and d.day group by d.day
 """
+
+USAGE_SESSIONS_SQL = """
+with once as (select distinct event_id, user_id, event_ts from usage_events where user_id is not null),
+marked as (
+  select *, case when event_ts - lag(event_ts) over by_time <= interval 30 minute then 0 else 1 end as starts
+  from once window by_time as (partition by user_id order by event_ts, event_id)
+),
+numbered as (select *, sum(starts) over (partition by user_id order by event_ts, event_id) as session from marked)
+select user_id, min(event_ts) as session_start, max(event_ts) as session_end, count(*) as events
+from numbered group by user_id, session
+"""
+
+ACTIVE_USER_MOVEMENTS_SQL = f"""
+with {_USAGE},
+days as (select unnest(generate_series(min(day), max(day), interval 1 day))::date as day from usage_fact),
+audience as (
+  select distinct d.day, u.user_id from days d join usage_fact u on u.day between d.day - 27 and d.day where u.user_id is not null
+),
+first_use as (select user_id, min(day) as first_day from usage_fact group by user_id),
+moves as (
+  select coalesce(a.day, b.day + 1) as day, a.user_id is not null as is_in, b.user_id is not null as was_in, f.first_day = a.day as is_new
+  from audience a full join audience b on a.user_id = b.user_id and a.day = b.day + 1
+  left join first_use f on f.user_id = a.user_id
+)
+select d.day as date_day, count_if(was_in) as opening_users, count_if(is_in and not was_in and is_new) as new_users,
+  count_if(is_in and not was_in and not is_new) as returning_users, count_if(was_in and not is_in) as lapsed_users,
+  count_if(is_in) as closing_users
+from days d left join moves m using (day) group by d.day
+"""
+
+USAGE_BY_PLAN_SQL = """
+with fact as (select user_id, event_ts::date as day, max(storage_bytes) as bytes from usage_events group by all),
+charges as (
+  select *, coalesce(nullif(lower(trim(plan_id)), ''), 'unknown') as plan from subscriptions where user_id is not null
+),
+used as (
+  select *, coalesce((
+    select c.plan from charges c where c.user_id = f.user_id and c.period_month <= f.day
+    order by c.period_month desc, c.subscription_id desc limit 1), 'free') as plan
+  from fact f
+)
+select date_trunc('month', day)::date as month_start, plan, count(distinct user_id) as active_users, count(*) as active_days,
+  coalesce(sum(bytes), 0) / 1e9 as storage_gb
+from used group by 1, 2
+"""

@@ -19,12 +19,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricseal.operators import active_sets as sets
 from metricseal.operators import analytics as an
 from metricseal.operators import certification as c
 from metricseal.operators import golden as g
 from metricseal.operators import metrics as mx
 from metricseal.operators import modeling as m
 from metricseal.operators import quality as q
+from metricseal.operators import usage_history as hist
 from metricseal.operators.quarantine import judge_raw_rows
 from metricseal.params import CertifyParams
 from metricseal.plans import certify as cert
@@ -589,6 +591,29 @@ def daily_active_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.active_users_from_sketches(store(spark, an.daily_sketches(_facts(spark, data_dir)[0]), path, ["date_day"]))
 
 
+def active_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users per day, week, month and rolling 28 days from one stored set of users per day."""
+    out = run_dir(spark, data_dir, "active_sets")
+    usage = store(spark, _facts(spark, data_dir)[0], os.path.join(out, "fct_usage_daily"))
+    numbers = store(spark, sets.number_users(usage), os.path.join(out, "user_numbers"))
+    return sets.active_users_by_period(store(spark, sets.daily_active_sets(usage, numbers), os.path.join(out, "active_sets"), ["date_day"]))
+
+
+def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every user: events that follow each other within 30 minutes."""
+    return hist.usage_sessions(_raw(spark, data_dir).usage_events)
+
+
+def active_user_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, returning and lapsed users between one day's 28-day audience and the next."""
+    return hist.active_user_movements(_facts(spark, data_dir)[0])
+
+
+def usage_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users, active days and storage per month and the plan billed at the time of use."""
+    return hist.usage_by_plan(_facts(spark, data_dir)[0], _raw(spark, data_dir).subscriptions)
+
+
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every raw table split by outcome (accepted or the reason against it) and count the rows."""
     out = run_dir(spark, data_dir, "quarantine")

@@ -25,6 +25,10 @@ PAIRS = [
     (q.late_arrival_profile, x.LATE_ARRIVAL_PROFILE_SQL),
     (q.usage_restatements, x.USAGE_RESTATEMENTS_SQL),
     (q.quarantine_raw_rows, x.QUARANTINE_RAW_ROWS_SQL),
+    (q.active_users_exact, x.ACTIVE_USERS_EXACT_SQL),
+    (q.usage_sessions, x.USAGE_SESSIONS_SQL),
+    (q.active_user_movements, x.ACTIVE_USER_MOVEMENTS_SQL),
+    (q.usage_by_plan, x.USAGE_BY_PLAN_SQL),
 ]
 
 
