@@ -41,7 +41,9 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write a complete fact, one folder per day, replacing the old one."""
+    """Write a complete fact, one folder per day, replacing the old one and any merge into it that was not finished."""
+    if path_exists(fact.sparkSession, _journal(path)):
+        write_text(fact.sparkSession, _journal(path), ["done"])
     clustered_write(fact.select(*FACT_COLUMNS), path, CLUSTER, "date_day")
 
 

@@ -709,12 +709,12 @@ def daily_certification_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage fact maintained by a stream over the usage events table."""
-    from metricseal.streaming.usage_daily import run_usage_daily_stream
+    """The usage fact maintained by a stream over the usage events table; only files that are new since the last call are read."""
+    from metricseal.streaming.usage_daily import resumable_run, run_usage_daily_stream
 
     table = rw.table_path(data_dir, "usage_events")
-    version = input_version(rw.read_table(spark, table, rw.RAW_SCHEMAS["usage_events"]))
-    out = os.path.join(workspace_for(spark, data_dir, "streaming"), version)
+    events = rw.read_table(spark, table, rw.RAW_SCHEMAS["usage_events"])
+    out = resumable_run(spark, events, workspace_for(spark, data_dir, "streaming"))
     folder = is_folder(spark, table)
     return run_usage_daily_stream(
         spark,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricseal.operators.certification import GATE_TYPE
-from metricseal.sources.storage import qualified, store, write_text
+from metricseal.sources.storage import hidden_file_digests, qualified, store, write_text
 
 CERTIFICATE_SCHEMA = T.StructType(
     [
@@ -58,14 +58,17 @@ def write_scorecard(card: DataFrame, folder: str) -> None:
 def evidence_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """SHA-256 of every non-empty evidence file below ``folder``, sorted by relative path.
 
-    The manifest itself is excluded. Spark's binary reader skips hidden and
-    bookkeeping files (names starting with '.' or '_'), which carry no evidence.
+    The manifest itself is excluded, with the checksum that a file system may keep
+    beside it. Spark hashes the files it can read; it skips names that start with '.'
+    or '_', which hold a few bytes of bookkeeping each and are hashed as they are listed.
     """
     root = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     base = qualified(spark, folder).rstrip("/") + "/"
     rel = F.expr(f"substring(path, {len(base) + 1})")
-    files = root.where(F.col("length") > 0).select(rel.alias("file"), F.sha2("content", 256).alias("sha256"))
-    return files.where(F.col("file") != MANIFEST_NAME).orderBy("file")
+    visible = root.where(F.col("length") > 0).select(rel.alias("file"), F.sha2("content", 256).alias("sha256"))
+    hidden = spark.createDataFrame(list(hidden_file_digests(spark, folder)), "file string, sha256 string")
+    own = [MANIFEST_NAME, f".{MANIFEST_NAME}.crc"]
+    return visible.unionByName(hidden.join(visible, "file", "left_anti")).where(~F.col("file").isin(own)).orderBy("file")
 
 
 def write_manifest(manifest: DataFrame, folder: str) -> str:

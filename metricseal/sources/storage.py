@@ -11,8 +11,9 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,12 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return os.path.join(workspace_for(spark, data_dir, job), f"run-{uuid.uuid4().hex}")
 
 
+def input_files(table: DataFrame) -> DataFrame:
+    """(path, size, changed) of the files behind ``table``."""
+    names = {"path": "file_path", "size": "file_size", "changed": "file_modification_time"}
+    return table.select(*[F.col(f"_metadata.{field}").alias(name) for name, field in names.items()]).distinct()
+
+
 def input_version(*tables: DataFrame) -> str:
     """Short digest of the files behind ``tables``: their paths, sizes and times of change."""
     parts = []
@@ -79,6 +86,26 @@ def _file_system(spark: SparkSession, path: str) -> tuple:
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def hidden_file_digests(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
+    """(relative path, SHA-256) of the non-empty files below ``folder`` that lie in or are names starting with '.' or '_'."""
+    hpath, fs = _file_system(spark, qualified(spark, folder))
+    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # Such a file system hides its own checksum files.
+        fs = fs.getRawFileSystem()
+    digests = spark.sparkContext._jvm.org.apache.commons.codec.digest.DigestUtils
+    base = hpath.toUri().getPath().rstrip("/") + "/"
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        name = file.getPath().toUri().getPath()[len(base) :]
+        if file.getLen() > 0 and any(part[0] in "._" for part in name.split("/")):
+            stream = fs.open(file.getPath())
+            try:
+                yield name, digests.sha256Hex(stream)
+            finally:
+                stream.close()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath, fs = _file_system(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())

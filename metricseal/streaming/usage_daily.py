@@ -10,11 +10,15 @@ restart, and replaying it is harmless because the merge is idempotent.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from metricseal.plans.incremental import merge_usage_events, read_fact
 from metricseal.sources.raw import RAW_SCHEMAS
+from metricseal.sources.storage import input_files, path_exists, write_table, write_text
 
 
 def start_usage_daily_stream(
@@ -47,6 +51,26 @@ def start_usage_daily_stream(
     return writer.start()
 
 
+def resumable_run(spark: SparkSession, table: DataFrame, folder: str) -> str:
+    """The folder below ``folder`` where a stream over ``table`` goes on, or a new one.
+
+    A stream goes on as long as every file it was started with is still there unchanged;
+    new files only add to it. Otherwise its fact may hold rows that the table no longer
+    has, so it starts afresh. A small text file names the current run and its list of files.
+    """
+    files, current = input_files(table), os.path.join(folder, "current")
+    listed = os.path.join(folder, f"files-{uuid.uuid4().hex}")
+    run = os.path.join(folder, f"run-{uuid.uuid4().hex}")
+    if path_exists(spark, current):
+        lines = sorted(row.value for row in spark.read.text(current).collect())
+        # A stop while the text file was written leaves it short.
+        if len(lines) == 2 and spark.read.parquet(lines[0]).join(files, ["path", "size", "changed"], "left_anti").isEmpty():
+            run = lines[1]
+    write_table(files, listed)
+    write_text(spark, current, [listed, run])
+    return run
+
+
 def run_usage_daily_stream(
     spark: SparkSession,
     source_dir: str,

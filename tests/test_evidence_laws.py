@@ -23,12 +23,13 @@ def test_manifest_matches_file_bytes(spark, sf001):
         for name in files:
             path = os.path.join(root, name)
             rel = os.path.relpath(path, folder)
-            if name.startswith((".", "_")) or rel == "MANIFEST.sha256" or os.path.getsize(path) == 0:
+            if rel in ("MANIFEST.sha256", ".MANIFEST.sha256.crc") or os.path.getsize(path) == 0:
                 continue
             with open(path, "rb") as fh:
                 expected[rel] = hashlib.sha256(fh.read()).hexdigest()
     assert [r.file for r in rows] == sorted(expected)
     assert {r.file: r.sha256 for r in rows} == expected
+    assert any(os.path.basename(f).startswith(".") for f in expected)
     assert any(f.startswith("certificates/") for f in expected) and any(f.startswith("scorecard/") for f in expected)
 
 

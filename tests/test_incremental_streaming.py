@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from metricseal.operators.modeling import build_usage_fact
+from metricseal.plans import incremental, queries
 from metricseal.plans.incremental import merge_usage_events, read_fact, write_fact
 from metricseal.sources.raw import RAW_SCHEMAS
+from metricseal.sources.storage import write_text
 from metricseal.streaming.usage_daily import run_usage_daily_stream
 
 TS = dt.datetime
@@ -66,3 +68,32 @@ def test_stream_restart_counts_each_event_once(spark):
     run_usage_daily_stream(spark, source, fact, progress, max_files_per_trigger=1)
     run_usage_daily_stream(spark, source, fact, progress)
     assert sorted(read_fact(spark, fact).collect(), key=str) == _expected(spark)
+
+
+def test_new_fact_ignores_an_unfinished_merge_into_the_old_one(spark, tmp_path):
+    fact, merged = str(tmp_path / "fact"), str(tmp_path / "merged")
+    write_fact(build_usage_fact(_frame(spark, ARRIVALS[0])), fact)
+    write_fact(build_usage_fact(_frame(spark, [(9, 99, TS(2026, 1, 5, 1), "open", 1)])), merged)
+    write_text(spark, incremental._journal(fact), [merged])
+    write_fact(build_usage_fact(_frame(spark, ARRIVALS[0])), fact)
+    merge_usage_events(spark, fact, _frame(spark, ARRIVALS[2]))
+    assert 99 not in {r.user_id for r in read_fact(spark, fact).collect()}
+
+
+def test_stream_over_a_table_reads_only_new_files(spark, tmp_path):
+    table = tmp_path / "usage_events.parquet"
+    table.mkdir()
+    _write_arrival(table, 0, ARRIVALS[0])
+    queries.streaming_usage_daily(spark, str(tmp_path))
+    _write_arrival(table, 1, ARRIVALS[1])
+    second = queries.streaming_usage_daily(spark, str(tmp_path))
+    _write_arrival(table, 2, ARRIVALS[2])
+    third = queries.streaming_usage_daily(spark, str(tmp_path))
+    # Later files went into the fact that the first call began.
+    assert set(second.inputFiles()) & set(third.inputFiles())
+    assert sorted(third.collect(), key=str) == _expected(spark)
+    # A file that was replaced makes the stream start afresh.
+    _write_arrival(table, 1, ARRIVALS[0])
+    fresh = queries.streaming_usage_daily(spark, str(tmp_path))
+    want = build_usage_fact(_frame(spark, ARRIVALS[0] + ARRIVALS[2]))
+    assert sorted(fresh.collect(), key=str) == sorted(want.collect(), key=str)

@@ -1,6 +1,7 @@
 """Sinks: published tables, clustered layout, certificate documents and the manifest."""
 
 import os
+import subprocess
 import tempfile
 
 from pyspark.sql import functions as F
@@ -78,6 +79,19 @@ def test_manifest_changes_with_a_byte(spark):
     assert sorted(r.value for r in lines) == sorted(f"{r.sha256}  {r.file}" for r in second)
 
 
+def test_manifest_lists_hidden_files_and_can_be_checked(spark):
+    folder = _scratch()
+    texts = {"_x": "one", ".x": "two", "sub/_y/z": "three", "a b.txt": "four", "empty": "", "_e": ""}
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    for _ in range(2):
+        rows = ev.pack_evidence(spark, folder, os.path.join(_scratch(), "rows")).collect()
+        assert [r.file for r in rows] == [".x", "_x", "a b.txt", "sub/_y/z"]
+        subprocess.run(["sha256sum", "-c", ev.MANIFEST_NAME], cwd=folder, check=True, capture_output=True)
+
+
 def test_publish_view_replaces(spark):
     from metricseal.sources.storage import publish_view
 

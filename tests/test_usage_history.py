@@ -87,9 +87,9 @@ def test_one_changed_row_is_found_by_reading_its_branch(spark, tmp_path):
     assert versions.compare_versions(spark, old, old).count() == 0
     found = versions.compare_versions(spark, old, new)
     assert [tuple(r) for r in found.collect()] == [(17, DAY + dt.timedelta(days=3), "changed", 51, None)]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date_day" in plan and "2026-01-04" in plan or "PartitionFilters" in plan and "20457" in plan
-    assert "EqualTo(branch," in plan or "In(branch," in plan
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [line for line in plan if "FileScan" in line and "storage_bytes_day" in line]
+    assert scans and all("= 2026-01-04)], PushedFilters: [IsNotNull(branch), EqualTo(branch," in line for line in scans)
 
 
 def test_version_changes_swap_with_the_versions(spark, tmp_path):
