@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,13 +48,14 @@ CERTIFICATE_COLUMNS = [
 
 def source_stats(usage_fact: DataFrame, revenue_fact: DataFrame) -> DataFrame:
     """Latest date and row count of each fact: exactly two rows."""
-    usage = usage_fact.agg(
-        F.max("date_day").alias("max_event_date"), F.count(F.lit(1)).alias("row_count")
-    ).select(F.lit(USAGE_SOURCE).alias("source_name"), "max_event_date", "row_count")
-    revenue = revenue_fact.agg(
-        F.max("month_start").alias("max_event_date"), F.count(F.lit(1)).alias("row_count")
-    ).select(F.lit(REVENUE_SOURCE).alias("source_name"), "max_event_date", "row_count")
-    return usage.unionByName(revenue)
+    return stats_of(usage_fact, "date_day", USAGE_SOURCE).unionByName(stats_of(revenue_fact, "month_start", REVENUE_SOURCE))
+
+
+def stats_of(fact: DataFrame, date_column: str, name: str, rows: Column | None = None) -> DataFrame:
+    """One row with the latest date and row count of a fact; ``rows`` sums up counts already taken."""
+    count = F.count(F.lit(1)) if rows is None else F.coalesce(F.sum(rows), F.lit(0))
+    latest = fact.agg(F.max(date_column).alias("max_event_date"), count.alias("row_count"))
+    return latest.select(F.lit(name).alias("source_name"), "max_event_date", "row_count")
 
 
 def source_freshness(stats: DataFrame, as_of: dt.date, max_lag_days: int) -> DataFrame:

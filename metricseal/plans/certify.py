@@ -130,6 +130,34 @@ def certify_facts(
         },
     )
     gov, gold, freshness = stored["governed_values"], stored["golden_values"], stored["source_freshness"]
+    certificates = store(
+        spark,
+        judge_series(registry, catalog, gov, gold, freshness, params, by_period, freshness_sources),
+        os.path.join(out_dir, "certificates"),
+    )
+    return Certification(
+        schema=schema,
+        governed_values=gov,
+        golden_values=gold,
+        freshness=freshness,
+        certificates=certificates,
+        refund_total=g.subtracted_refunds(revenue),
+        registry=registry,
+        out_dir=out_dir,
+    )
+
+
+def judge_series(
+    registry: DataFrame,
+    catalog: DataFrame,
+    gov: DataFrame,
+    gold: DataFrame,
+    freshness: DataFrame,
+    params: CertifyParams,
+    by_period: bool = False,
+    freshness_sources: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Apply the three gates to evaluated series: one certificate per metric, with checksum and certified."""
     variance = c.metric_variance(registry, mx.governed_totals(gov, catalog), g.golden_totals(gold))
     if by_period:
         parity = c.metric_parity_by_period(registry, gov, gold, params.tolerance)
@@ -144,17 +172,7 @@ def certify_facts(
         variance,
         params.as_of,
     )
-    stored = store(spark, c.with_certified(c.with_checksum(certs)), os.path.join(out_dir, "certificates"))
-    return Certification(
-        schema=schema,
-        governed_values=gov,
-        golden_values=gold,
-        freshness=freshness,
-        certificates=stored,
-        refund_total=g.subtracted_refunds(revenue),
-        registry=registry,
-        out_dir=out_dir,
-    )
+    return c.with_certified(c.with_checksum(certs))
 
 
 def certify_metrics(

@@ -164,3 +164,23 @@ select date_trunc('month', day)::date as month_start, plan, count(distinct user_
   coalesce(sum(bytes), 0) / 1e9 as storage_gb
 from used group by 1, 2
 """
+
+CHECK_DAILY_VOLUME_SQL = """
+with counts as (select event_ts::date as day, count(distinct event_id) as n from usage_events group by 1),
+days as (
+  select d.day::date as day, coalesce(n, 0) as n
+  from (select unnest(generate_series(min(day), greatest(max(day), date '2026-03-31'), interval 1 day)) as day from counts) d
+  left join counts c on c.day = d.day
+),
+pairs as (
+  select d.day, b.n from days d join days b
+    on b.day between d.day - 56 and d.day - 1 and (d.day - b.day) % 7 = 0 and b.day between date '2025-07-01' and date '2026-03-31'
+),
+usual as (select day, median(n) as expected from pairs group by day having count(*) >= 4),
+spreads as (select day, any_value(expected) as expected, median(abs(n - expected)) as spread from pairs join usual using (day) group by day)
+select d.day as event_date, d.n as events, expected as expected_events, spread,
+  case when d.day > date '2026-03-31' then 'future' when expected is null then 'no_baseline'
+    when d.n < expected - greatest(5 * spread, expected / 4) then 'low'
+    when d.n > expected + greatest(5 * spread, expected / 4) then 'high' else 'ok' end as status
+from days d left join spreads using (day)
+"""

@@ -27,6 +27,7 @@ from metricseal.operators import metrics as mx
 from metricseal.operators import modeling as m
 from metricseal.operators import quality as q
 from metricseal.operators import usage_history as hist
+from metricseal.operators import volume
 from metricseal.operators.quarantine import judge_raw_rows
 from metricseal.params import CertifyParams
 from metricseal.plans import certify as cert
@@ -437,6 +438,11 @@ def check_usage_dates_in_calendar(spark: SparkSession, data_dir: str) -> DataFra
     return q.check_usage_dates_in_calendar(_facts(spark, data_dir)[0], WORKLOAD.calendar_start, WORKLOAD.calendar_end)
 
 
+def check_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with too few, too many or future-dated usage events, by what is usual for the weekday."""
+    return volume.check_daily_volume(_raw(spark, data_dir).usage_events, WORKLOAD.as_of, WORKLOAD.calendar_start, WORKLOAD.calendar_end)
+
+
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds that count nowhere because no charge has their subscription and month."""
     s = _schema(spark, data_dir)

@@ -29,6 +29,7 @@ PAIRS = [
     (q.usage_sessions, x.USAGE_SESSIONS_SQL),
     (q.active_user_movements, x.ACTIVE_USER_MOVEMENTS_SQL),
     (q.usage_by_plan, x.USAGE_BY_PLAN_SQL),
+    (q.check_daily_volume, x.CHECK_DAILY_VOLUME_SQL),
 ]
 
 
