@@ -7,10 +7,14 @@ is exact under the model. Every word counts once more than it occurs, spread eve
 the states, and so do all unseen words together: with one state the model is the
 smoothed word counts.
 
-Documents are held in blocks with a list of their distinct rarer words. The expected
-counts of these words by state stay in a table. In each pass it is joined with the lists,
-and the blocks' new counts are added up by word. What every task gets is a table of at
-most ``FREQUENT`` words of at most ``MAX_BYTES`` bytes, whatever the size of the corpus.
+Training reads the corpus twice. First the states are learned: the model is updated after
+each of several slices, with rarer words emitted like their endings. Then the expected counts
+of every word by state are added up over all documents. States tend to last at first, so they
+come to tell languages and kinds of text apart.
+
+Documents are held in blocks with a list of their distinct rarer words, and only for scoring
+are these lists joined with the words' counts. What every task gets is a table of at most
+``FREQUENT`` words of at most ``MAX_BYTES`` bytes, whatever the size of the corpus.
 
 Defined results: a null text counts as empty and holds only the end token. Rows that
 repeat are scored each, and count each in training. Without training documents every
@@ -30,19 +34,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricseal.llm.corpus import fold_of, read_texts, stored, texts_of
+from metricseal.llm.corpus import fold_of, read_texts, shuffles_freed, stored, texts_of
+from metricseal.sources.storage import scratch_dir, store
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 STATES = 4
-PASSES = 4
+#: Parts of the corpus after which the model is updated, and how likely a state lasts at first.
+SLICES = 8
+STAY = 0.9
 #: Words whose emissions every task holds.
 FREQUENT = 16_384
 MAX_BYTES = 64
-#: Before training, rarer words with the same ending are emitted alike.
+#: While the states are learned, rarer words with the same ending are emitted alike.
 ENDINGS = 256
 END = b""
-#: A block of documents is closed when it holds so many tokens.
+#: A block of documents is closed when it holds so many tokens, or fewer where slices would have too few blocks.
 _BLOCK_TOKENS = 1_000_000
+_LEAST_TOKENS = 5_000
+_BLOCKS_PER_SLICE = 8
 
 
 def tokens(text: str) -> list[bytes]:
@@ -113,13 +122,14 @@ class _Block:
 def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All documents in blocks, training and held-out ones apart."""
     shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary.words)})
+    full = min(_BLOCK_TOKENS, max(_LEAST_TOKENS, vocabulary.tokens // (SLICES * _BLOCKS_PER_SLICE)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = {side: _Block(side) for side in (False, True)}
         for batch in batches:
             for doc_id, side, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts_of(batch)):
                 blocks[side].add(doc_id, text, shared.value)
-                if blocks[side].tokens >= _BLOCK_TOKENS:
+                if blocks[side].tokens >= full:
                     yield blocks[side].record()
                     blocks[side] = _Block(side)
         yield from (b.record() for b in blocks.values() if b.ids)
@@ -129,6 +139,7 @@ def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), held_out, "text")
         .mapInArrow(run, "held_out boolean, ids array<long>, lengths binary, codes binary, words array<string>")
         .withColumn("block", F.monotonically_increasing_id())
+        .withColumn("slice", F.pmod(F.xxhash64("block"), F.lit(SLICES)).cast("int"))
     )
 
 
@@ -141,10 +152,11 @@ class MarkovModel:
     emit: np.ndarray
 
     @staticmethod
-    def untrained(words: int, states: int = STATES, seed: int = 7) -> MarkovModel:
-        draw = np.random.default_rng(seed)
-        emit = draw.uniform(0.5, 1.5, (states, words))
-        move = draw.uniform(0.5, 1.5, (states, states))
+    def untrained(usual: np.ndarray, states: int = STATES, seed: int = 7) -> MarkovModel:
+        """States that tend to last and emit words about as often as ``usual``."""
+        emit = np.random.default_rng(seed).uniform(0.5, 1.5, (states, len(usual))) * usual
+        move = np.full((states, states), (1 - STAY) / max(states - 1, 1))
+        np.fill_diagonal(move, STAY)
         return MarkovModel(np.full(states, 1 / states), move / move.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
@@ -227,50 +239,95 @@ def _rarer_counts(block: pa.Table, known: pa.Table) -> np.ndarray:
     return counts
 
 
-def _block_counts(model: MarkovModel, block: pa.Table, rarer: np.ndarray) -> pa.Table:
-    """Expected counts of a block: a row for each word, then the starts and each state's transitions."""
-    here = MarkovModel(model.start, model.move, np.hstack([model.emit, rarer]))
-    frequent = model.emit.shape[1]
+def _block_counts(model: MarkovModel, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected counts of a block by state: starts, then transitions (a row each); emissions; and the endings of its rarer words.
+
+    A rarer word is emitted like its ending, whose emissions follow those of the frequent words.
+    """
+    frequent = model.emit.shape[1] - ENDINGS
+    endings = np.array([_ending(w) for w in block["words"][0].as_py()], np.int64)
+    here = MarkovModel(model.start, model.move, np.hstack([model.emit[:, :frequent], model.emit[:, frequent + endings]]))
     other, emits = np.split(expected_counts(here, *_contents(block)), [STATES + STATES * STATES])
-    emits = emits.reshape(STATES, -1)
-    rows = np.hstack([emits[:, :frequent], other.reshape(-1, STATES).T, emits[:, frequent:]])
-    held = frequent + 1 + STATES
-    places = pa.array(np.r_[np.arange(held), np.full(rarer.shape[1], -1)], pa.int32())
-    words = pa.concat_arrays([pa.nulls(held, pa.string()), block["words"].combine_chunks().flatten().cast(pa.string())])
-    return pa.table([places, words, *map(pa.array, rows)], ["place", "word", *_BY_STATE])
+    return other.reshape(-1, STATES), emits.reshape(STATES, -1), endings
+
+
+def _rows(places: np.ndarray, words: pa.Array, by_state: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(places, pa.int32()), words, *map(pa.array, by_state)], ["place", "word", *_BY_STATE])
+
 
+def _single_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield pa.Table.from_batches([batch.slice(row, 1)])
 
-def train(blocks: DataFrame, vocabulary: Vocabulary, passes: int = PASSES) -> tuple[MarkovModel, np.ndarray, DataFrame]:
-    """Baum-Welch over all ``blocks``: the model of the frequent words, each state's total, and the rarer words' counts."""
+
+def learn_states(blocks: DataFrame, vocabulary: Vocabulary) -> MarkovModel:
+    """Starts, transitions and emissions of frequent words and endings, learned in one pass over all ``blocks``.
+
+    The model is updated after each slice of the corpus, so that later slices meet
+    states that have already learned something. Every update weighs less than the last.
+    """
+    frequent = len(vocabulary.words)
+    rarer = max(vocabulary.tokens - vocabulary.counts.sum(), 0)
+    usual = np.r_[vocabulary.counts, np.full(ENDINGS, rarer / ENDINGS)] + 1
+    usual /= usual.sum()
+    model = MarkovModel.untrained(usual)
+    seen = np.vstack([model.start / 100, model.move / STATES, model.emit.T / STATES])
+    for update in range(1, SLICES + 1):
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(seen)
+            for block in _single_blocks(batches):
+                other, emits, endings = _block_counts(model, block)
+                total[: STATES + 1] += other
+                total[STATES + 1 :][:frequent] += emits[:, :frequent].T
+                np.add.at(total[STATES + 1 + frequent :], endings, emits[:, frequent:].T)
+            yield _rows(np.arange(len(total)), pa.nulls(len(total), pa.string()), total.T)
+
+        sums = blocks.where(F.col("slice") == update - 1).mapInArrow(count, _COUNTS).groupBy("place").agg(*(F.sum(c).alias(c) for c in _BY_STATE))
+        with shuffles_freed(blocks.sparkSession):
+            new = np.stack([c.to_numpy() for c in sums.orderBy("place").select(*_BY_STATE).toArrow().columns], axis=1)
+        tokens_seen = new[STATES + 1 :].sum() if len(new) else 0
+        if tokens_seen:
+            weight = (update + 1) ** -0.6
+            seen = (1 - weight) * seen + weight * new / tokens_seen
+        # A little is added everywhere, so that nothing becomes impossible.
+        start, move, emit = np.split(seen, [1, STATES + 1])
+        start, move, emit = start[0] + 1e-6, move + 1e-6, emit.T + usual * 1e-3
+        model = MarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    return model
+
+
+def train(blocks: DataFrame, vocabulary: Vocabulary) -> tuple[MarkovModel, np.ndarray, DataFrame]:
+    """Baum-Welch over all ``blocks``: the model of the frequent words, each state's total, and the rarer words' counts.
+
+    After the states are learned, one more pass counts how often each state emits each word.
+    """
     frequent = len(vocabulary.words)
-    model = MarkovModel.untrained(frequent)
-    endings = np.random.default_rng(11).uniform(0.5, 1.5, (STATES, ENDINGS)) / max(frequent, 1)
-    totals, rarer = np.full(STATES, (vocabulary.distinct + 1) / STATES), None
-    for _ in range(passes):
-
-        def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    block = pa.Table.from_batches([batch.slice(row, 1)])
-                    alike = np.array([_ending(w) for w in block["words"][0].as_py()], np.int64)
-                    yield from _block_counts(model, block, endings[:, alike]).combine_chunks().to_batches()
-
-        def later(block: pa.Table, known: pa.Table) -> pa.Table:
-            return _block_counts(model, block, (_rarer_counts(block, known) + 1 / STATES) / totals[:, None])
-
-        counted = blocks.mapInArrow(first, _COUNTS) if rarer is None else _with_rarer(blocks, rarer, later, _COUNTS)
-        counts = stored(counted.groupBy("place", "word").agg(*(F.sum(c).alias(c) for c in _BY_STATE)), "expected-counts")
-        rarer = counts.where("place < 0")
-        held = counts.where("place >= 0").orderBy("place").select(*_BY_STATE).toArrow()
-        if not held.num_rows:
-            break
-        emits, start, move = np.split(np.stack([c.to_numpy() for c in held.columns], axis=1), [frequent, frequent + 1])
-        sums = rarer.agg(*(F.sum(c) for c in _BY_STATE)).first()
-        totals = emits.sum(axis=0) + np.array([n or 0.0 for n in sums]) + (vocabulary.distinct + 1) / STATES
-        # A little is added to starts and transitions, so that nothing is impossible.
-        start, move = start[0] + 1e-2, move + 1e-2
-        model = MarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), ((emits + 1 / STATES) / totals).T)
-    return model, totals, rarer
+    states = learn_states(blocks, vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((frequent + STATES + 1, STATES))
+        for block in _single_blocks(batches):
+            other, emits, _ = _block_counts(states, block)
+            total += np.vstack([emits[:, :frequent].T, other])
+            words = block["words"].combine_chunks().flatten().cast(pa.string())
+            yield _rows(np.full(len(words), -1), words, emits[:, frequent:])
+        yield _rows(np.arange(len(total)), pa.nulls(len(total), pa.string()), total.T)
+
+    counted = blocks.mapInArrow(count, _COUNTS).groupBy("place", "word").agg(*(F.sum(c).alias(c) for c in _BY_STATE))
+    counts = stored(counted, "expected-counts")
+    rarer = counts.where("place < 0")
+    # Each state's share of what every word counts beyond its occurrences, unseen words included.
+    totals = np.full(STATES, (vocabulary.distinct + 1) / STATES)
+    held = counts.where("place >= 0").orderBy("place").select(*_BY_STATE).toArrow()
+    if not held.num_rows:
+        return MarkovModel(states.start, states.move, np.zeros((STATES, 0))), totals, rarer
+    emits, start, move = np.split(np.stack([c.to_numpy() for c in held.columns], axis=1), [frequent, frequent + 1])
+    sums = rarer.agg(*(F.sum(c) for c in _BY_STATE)).first()
+    totals += emits.sum(axis=0) + np.array([n or 0.0 for n in sums])
+    start, move = start[0] + 1e-2, move + 1e-2
+    return MarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), ((emits + 1 / STATES) / totals).T), totals, rarer
 
 
 def text_log_probabilities(docs: DataFrame) -> DataFrame:
@@ -280,7 +337,8 @@ def text_log_probabilities(docs: DataFrame) -> DataFrame:
     """
     training = docs.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
     vocabulary = build_vocabulary(stored(token_counts(training), "token-counts"))
-    blocks = stored(word_blocks(docs, vocabulary), "word-blocks")
+    spark = docs.sparkSession
+    blocks = store(spark, word_blocks(docs, vocabulary), scratch_dir(spark, "word-blocks"), ["held_out", "slice"])
     model, totals, rarer = train(blocks.where("not held_out"), vocabulary)
     smoothed = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
     frequent, train_tokens = vocabulary.counts, vocabulary.tokens
