@@ -122,10 +122,11 @@ def common_lines_of_documents(docs: DataFrame, min_documents: int, min_chars: in
     shards = -(-frequent.count() // KEYS_PER_SHARD) or 1
     shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
     index = stored(frequent.select("*", shard).groupBy("shard").applyInPandas(_build_shard, _INDEX), "line-index")
-    fullest = probes.groupBy(shard).count().agg(F.max("count")).first()[0] or 0
-    copies = -(-fullest // PROBES_PER_TASK) or 1
-    dealt = probes.select("*", shard, F.pmod(F.hash("doc_id"), F.lit(copies)).alias("copy"))
-    copied = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    # One row per shard: a shard that a hot line fills is copied for as many tasks as its probes need.
+    copies = probes.groupBy(shard).agg(F.ceil(F.count(F.lit(1)) / PROBES_PER_TASK).cast("int").alias("copies"))
+    copies = F.broadcast(stored(copies, "line-copies"))
+    dealt = probes.select("*", shard).join(copies, "shard").withColumn("copy", F.pmod(F.hash("doc_id"), F.col("copies"))).drop("copies")
+    copied = index.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
     hits = (
         dealt.groupBy("shard", "copy")
         .cogroup(copied.groupBy("shard", "copy"))
@@ -151,7 +152,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
             kept = own
             if common:
                 drop = set(common)
-                kept = [line for line, key in zip(own, line_keys(text, min_chars)) if key not in drop]
+                kept = [line for line, key in zip(own, line_keys(text or "", min_chars)) if key not in drop]
             texts.append("\n".join(kept))
             lines.append(len(own))
             dropped.append(len(own) - len(kept))
