@@ -17,7 +17,7 @@ import hashlib
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _REMEMBERED_CHARS = 40
 _REMEMBERED_PIECES = 500_000
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+#: White space as the split pattern knows it, in runs that are too long for the library's matching.
+_LONG = 10_000
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG)
 
 
 class _OpenEnd(Exception):
@@ -64,11 +67,31 @@ class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+        self.table = table
         self.pieces = _Pieces(self.encoding.encode_ordinary)
         self.decimals = [str(i) for i in range(max(table.values()) + 1)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``; the strings of special tokens are ordinary text."""
+        if len(text) < _LONG or not _LONG_SPACE.search(text):
+            return self._encode_part(text)
+        parts, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The pattern takes a run as one match, but leaves its last character to a word that follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encode_part(text[start : run.start()]), self._one_match(text[run.start() : end])]
+            start = end
+        return np.concatenate([*parts, self._encode_part(text[start:])])
+
+    @cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """The same vocabulary, which takes every text as one match."""
+        return tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self.table, special_tokens={})
+
+    def _one_match(self, match: str) -> np.ndarray:
+        return np.array(self.whole.encode_ordinary(match), "<u4")
+
+    def _encode_part(self, text: str) -> np.ndarray:
         first, *rest = text.split(" ")
         try:
             if rest and first and first[-1].isspace():
