@@ -11,9 +11,9 @@ the number of vectors. Each pair of blocks returns at most k rows per query.
 
 Defined results: vectors that are null or hold null or non-finite components take no
 part. Vectors of different lengths are compared over the dimensions both have.
-Components beyond 2 ** 24 in size are limited to that, so that sums stay exact. A query is
-never its own neighbour: no row with the query's id is. Rows that repeat as queries
-give one result.
+Scores are exact as long as the product of two vectors' lengths stays below 2 ** 62. A query
+is never its own neighbour: no row with the query's id is. Rows with the same id count as one
+query, the smallest vector among them.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ QUERY_EVERY = 50
 #: Rows of a block, and dimensions accumulated between two bounds.
 BLOCK_ROWS = 4096
 STEP = 16
-_LIMIT = 1 << 24
 
 _BLOCK = "block long, dims int, ids binary, columns binary"
 
@@ -43,8 +42,8 @@ def quantized(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, x): every usable vector with components floor(scale * component)."""
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    bounded = lambda c: F.greatest(F.lit(-_LIMIT), F.least(F.lit(_LIMIT), F.floor(c * scale))).cast("int")
-    return vectors.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", F.transform(x, bounded).alias("x"))
+    whole = lambda c: F.floor(c * scale).cast("long")
+    return vectors.where(x.isNotNull() & finite & F.col("vec_id").isNotNull()).select("vec_id", F.transform(x, whole).alias("x"))
 
 
 def _blocks(vectors: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -53,9 +52,11 @@ def _blocks(vectors: DataFrame, label: str) -> tuple[DataFrame, int]:
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         dims = max(map(len, rows["x"]))
-        wide = np.zeros((len(rows), dims), "<i4")
+        wide = np.zeros((len(rows), dims), "<i8")
         for i, x in enumerate(rows["x"]):
             wide[i, : len(x)] = x
+        if np.abs(wide).max(initial=0) < 2**31:
+            wide = wide.astype("<i4")
         data = [int(rows["block"].iloc[0]), dims, rows["vec_id"].to_numpy("<i8").tobytes(), np.ascontiguousarray(wide.T).tobytes()]
         return pd.DataFrame([data], columns=["block", "dims", "ids", "columns"])
 
@@ -63,6 +64,11 @@ def _blocks(vectors: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored(numbered.groupBy("block").applyInPandas(pack, _BLOCK), label), count
 
 
+def _unpacked(dims: int, ids: np.ndarray, columns: bytes) -> np.ndarray:
+    """Components by dimension, of 4 or 8 bytes."""
+    return np.frombuffer(columns, "<i4" if len(columns) == 4 * dims * len(ids) else "<i8").reshape(dims, len(ids))
+
+
 def _remaining(columns: np.ndarray) -> np.ndarray:
     """Norm of what is left of each vector before every step."""
     squares = np.add.reduceat(columns.astype(float) ** 2, np.arange(0, len(columns), STEP), axis=0)
@@ -89,7 +95,7 @@ def best_of_block(query: np.ndarray, rest: np.ndarray, own_id: int, ids: np.ndar
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
     """(query_id, rank, vec_id, score): the k best candidates of every query, from quantized vectors."""
-    query_blocks, n_queries = _blocks(queries.dropDuplicates(["vec_id"]), "query-blocks")
+    query_blocks, n_queries = _blocks(queries.groupBy("vec_id").agg(F.min("x").alias("x")), "query-blocks")
     candidate_blocks, _ = _blocks(candidates, "candidate-blocks")
     dealt = candidate_blocks.withColumn("meets", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1)))).repartition("meets", "block")
     pairs = dealt.join(
@@ -105,8 +111,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = K) -> DataFrame:
                 dims, ids, columns, q_dims, q_ids, q_columns = (c[i].as_py() for c in batch.columns)
                 ids, q_ids = np.frombuffer(ids, "<i8"), np.frombuffer(q_ids, "<i8")
                 shared = min(dims, q_dims)
-                columns = np.frombuffer(columns, "<i4").reshape(dims, -1)[:shared]
-                q_columns = np.frombuffer(q_columns, "<i4").reshape(q_dims, -1)[:shared]
+                columns, q_columns = _unpacked(dims, ids, columns)[:shared], _unpacked(q_dims, q_ids, q_columns)[:shared]
                 if not shared:
                     columns, q_columns = np.zeros((1, len(ids)), "<i4"), np.zeros((1, len(q_ids)), "<i4")
                 norms, rests = _remaining(columns), _remaining(q_columns)

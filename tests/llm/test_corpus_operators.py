@@ -223,3 +223,39 @@ def test_numbers_of_questions_may_coincide_but_names_stay_consistent(spark):
     texts = [boxes.replace("4", "5").replace("6", "5"), loaves.replace("3 l", "4 l").replace("3 r", "5 r")]
     texts += [letters.replace("Anna", "Clara"), letters.replace("Anna w", "Emil w"), letters.replace("Anna", "Boris")]
     assert held(spark, [boxes, loaves, letters], texts) == {(0, 0), (1, 1), (2, 2), (4, 2)}
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    rows = [(i, "shared\nown %d" % i) for i in range(12)] + [(3, None), (None, None), (None, "shared"), (None, "x\nshared")]
+    out = common_lines.remove_common_lines(spark.createDataFrame(rows, SCHEMA)).select("document.*", "n_lines", "n_dropped").collect()
+    assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in out if r.doc_id in (3, None)} == {
+        (3, "own 3", 2, 1), (3, "", 1, 0), (None, "", 1, 0), (None, "", 1, 1), (None, "x", 2, 1)
+    }
+
+
+def test_one_hot_line_copies_only_its_shard(spark, monkeypatch):
+    monkeypatch.setattr(common_lines, "PROBES_PER_TASK", 20)
+    monkeypatch.setattr(common_lines, "KEYS_PER_SHARD", 2)
+    rows = [(i, f"hot\nline {i % 9}\nown {i}") for i in range(150)]
+    out = common_lines.remove_common_lines(spark.createDataFrame(rows, SCHEMA)).select("document.*").collect()
+    assert {r.text for r in out} == {f"own {i}" for i in range(150)}
+
+
+def test_byte_bpe_of_very_long_white_space():
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    for run in (" ", "\n", " \n\t\u3000"):
+        for n in (9_999, 10_000, 12_345):
+            space = (run * n)[:n]
+            for text in (space, "a" + space, space + "b", f"a {space}b\n{space} c.{space}7"):
+                assert bpe.encode(text).tolist() == bpe.encoding.encode_ordinary(text)
+    for text in (" " * 2_000_000 + "end", "x" + "\n" * 2_000_000):
+        assert bpe.decode(bpe.encode(text)) == text.encode()
+
+
+def test_top_k_of_very_large_components(spark):
+    rows = [(0, [1.0, 0.5]), (1, [1e6, 0.0]), (2, [2e6, 0.0]), (3, [-1e9, 3.0]), (4, [0.1, 1e12])]
+    vectors = top_k.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = [tuple(r) for r in top_k.nearest(vectors.where("vec_id = 0"), vectors, 4).orderBy("rank").collect()]
+    score = lambda x, y: 256 * math.floor(256 * x) + 128 * math.floor(256 * y)
+    want = sorted(((-score(*v), i) for i, v in rows if i))
+    assert got == [(0, rank, i, -s) for rank, (s, i) in enumerate(want, 1)]
