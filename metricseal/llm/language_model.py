@@ -7,10 +7,10 @@ is exact under the model. Every word counts once more than it occurs, spread eve
 the states, and so do all unseen words together: with one state the model is the
 smoothed word counts.
 
-Training reads the corpus twice. First the states are learned: the model is updated after
-each of several slices, with rarer words emitted like their endings. Then the expected counts
-of every word by state are added up over all documents. States tend to last at first, so they
-come to tell languages and kinds of text apart.
+Training begins with a quarter of the corpus, in slices: the states are updated after each
+slice, with rarer words emitted like their endings. They tend to last at first, so they come to
+tell languages and kinds of text apart. Then one pass over all training documents adds up
+how often each state starts a text, follows another and emits each word.
 
 Documents are held in blocks with a list of their distinct rarer words, and only for scoring
 are these lists joined with the words' counts. What every task gets is a table of at most
@@ -35,12 +35,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricseal.llm.corpus import fold_of, read_texts, shuffles_freed, stored, texts_of
-from metricseal.sources.storage import scratch_dir, store
+from metricseal.sources.storage import delete_own, scratch_dir, store
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 STATES = 4
-#: Parts of the corpus after which the model is updated, and how likely a state lasts at first.
-SLICES = 8
+#: Parts of the corpus, how many of them the states are first learned from, and how likely a state lasts at first.
+SLICES = 32
+FIRST_SLICES = 8
 STAY = 0.9
 #: Words whose emissions every task holds.
 FREQUENT = 16_384
@@ -48,10 +49,11 @@ MAX_BYTES = 64
 #: While the states are learned, rarer words with the same ending are emitted alike.
 ENDINGS = 256
 END = b""
-#: A block of documents is closed when it holds so many tokens, or fewer where slices would have too few blocks.
-_BLOCK_TOKENS = 1_000_000
+#: A block of documents is closed when it holds so many tokens, or fewer where there would be no block for each slice.
+_BLOCK_TOKENS = 2_000_000
 _LEAST_TOKENS = 5_000
-_BLOCKS_PER_SLICE = 8
+#: Bits that hold a state's share of a rarer word.
+_SHARE_BITS = 60 // STATES
 
 
 def tokens(text: str) -> list[bytes]:
@@ -122,7 +124,7 @@ class _Block:
 def word_blocks(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All documents in blocks, training and held-out ones apart."""
     shared = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary.words)})
-    full = min(_BLOCK_TOKENS, max(_LEAST_TOKENS, vocabulary.tokens // (SLICES * _BLOCKS_PER_SLICE)))
+    full = min(_BLOCK_TOKENS, max(_LEAST_TOKENS, vocabulary.tokens // SLICES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = {side: _Block(side) for side in (False, True)}
@@ -219,9 +221,9 @@ _COUNTS = ", ".join(["place int", "word string", *(f"{name} double" for name in
 
 
 def _with_rarer(blocks: DataFrame, counts: DataFrame, fn: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``fn`` to each block and the rows of ``counts`` for the words in its list, numbered by ``at``."""
+    """Apply ``fn`` to each block and the rows of ``counts`` (word, n, shares) for the words in its list, numbered by ``at``."""
     lists = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("at", "word"))
-    known = lists.join(counts, "word").select("of_block", "at", *_BY_STATE)
+    known = lists.join(counts, "word").select("of_block", "at", "n", "shares")
     return blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(fn, schema)
 
 
@@ -233,9 +235,10 @@ def _contents(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _rarer_counts(block: pa.Table, known: pa.Table) -> np.ndarray:
     """Expected counts by state of the words in the block's list; 0 for words that no training document has."""
+    packed = known["shares"].to_numpy()
+    shares = np.stack([packed >> (_SHARE_BITS * k) & (1 << _SHARE_BITS) - 1 for k in range(STATES)])
     counts = np.zeros((STATES, len(block["words"][0])))
-    for k, name in enumerate(_BY_STATE):
-        counts[k, known["at"].to_numpy()] = known[name].to_numpy()
+    counts[:, known["at"].to_numpy()] = known["n"].to_numpy() * (shares / shares.sum(axis=0))
     return counts
 
 
@@ -262,10 +265,10 @@ def _single_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def learn_states(blocks: DataFrame, vocabulary: Vocabulary) -> MarkovModel:
-    """Starts, transitions and emissions of frequent words and endings, learned in one pass over all ``blocks``.
+    """Starts, transitions and emissions of frequent words and endings, learned from the first slices.
 
-    The model is updated after each slice of the corpus, so that later slices meet
-    states that have already learned something. Every update weighs less than the last.
+    The model is updated after each slice, so that later slices meet states that have
+    already learned something. Every update weighs less than the last.
     """
     frequent = len(vocabulary.words)
     rarer = max(vocabulary.tokens - vocabulary.counts.sum(), 0)
@@ -273,7 +276,7 @@ def learn_states(blocks: DataFrame, vocabulary: Vocabulary) -> MarkovModel:
     usual /= usual.sum()
     model = MarkovModel.untrained(usual)
     seen = np.vstack([model.start / 100, model.move / STATES, model.emit.T / STATES])
-    for update in range(1, SLICES + 1):
+    for update in range(1, FIRST_SLICES + 1):
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(seen)
@@ -301,7 +304,7 @@ def learn_states(blocks: DataFrame, vocabulary: Vocabulary) -> MarkovModel:
 def train(blocks: DataFrame, vocabulary: Vocabulary) -> tuple[MarkovModel, np.ndarray, DataFrame]:
     """Baum-Welch over all ``blocks``: the model of the frequent words, each state's total, and the rarer words' counts.
 
-    After the states are learned, one more pass counts how often each state emits each word.
+    The last are (word, n, shares): a word's occurrences, and each state's share of them in _SHARE_BITS bits.
     """
     frequent = len(vocabulary.words)
     states = learn_states(blocks, vocabulary)
@@ -316,15 +319,24 @@ def train(blocks: DataFrame, vocabulary: Vocabulary) -> tuple[MarkovModel, np.nd
         yield _rows(np.arange(len(total)), pa.nulls(len(total), pa.string()), total.T)
 
     counted = blocks.mapInArrow(count, _COUNTS).groupBy("place", "word").agg(*(F.sum(c).alias(c) for c in _BY_STATE))
-    counts = stored(counted, "expected-counts")
-    rarer = counts.where("place < 0")
+    n, states_n = sum(map(F.col, _BY_STATE)), [F.col(name) for name in _BY_STATE]
+    whole = F.lit((1 << _SHARE_BITS) - 1)
+    packed = sum(F.shiftleft(F.round(c / n * whole).cast("long"), _SHARE_BITS * k) for k, c in enumerate(states_n))
+    held_only = [F.when(F.col("place") >= 0, c).alias(name) for c, name in zip(states_n, _BY_STATE)]
+    is_rarer = F.col("place") < 0
+    counts = stored(
+        counted.select("place", "word", F.when(is_rarer, F.round(n).cast("long")).alias("n"), F.when(is_rarer, packed).alias("shares"), *held_only),
+        "expected-counts",
+    )
+    rarer = counts.where("place < 0").select("word", "n", "shares")
     # Each state's share of what every word counts beyond its occurrences, unseen words included.
     totals = np.full(STATES, (vocabulary.distinct + 1) / STATES)
     held = counts.where("place >= 0").orderBy("place").select(*_BY_STATE).toArrow()
     if not held.num_rows:
         return MarkovModel(states.start, states.move, np.zeros((STATES, 0))), totals, rarer
     emits, start, move = np.split(np.stack([c.to_numpy() for c in held.columns], axis=1), [frequent, frequent + 1])
-    sums = rarer.agg(*(F.sum(c) for c in _BY_STATE)).first()
+    parts = [F.shiftright("shares", _SHARE_BITS * k).bitwiseAND(whole) for k in range(STATES)]
+    sums = rarer.agg(*(F.sum(F.col("n") * part / sum(parts)) for part in parts)).first()
     totals += emits.sum(axis=0) + np.array([n or 0.0 for n in sums])
     start, move = start[0] + 1e-2, move + 1e-2
     return MarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), ((emits + 1 / STATES) / totals).T), totals, rarer
@@ -336,8 +348,11 @@ def text_log_probabilities(docs: DataFrame) -> DataFrame:
     ``base_score`` is the log10 probability by smoothed word counts alone, ``score`` that of the hidden Markov model.
     """
     training = docs.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
-    vocabulary = build_vocabulary(stored(token_counts(training), "token-counts"))
     spark = docs.sparkSession
+    counts_path = scratch_dir(spark, "token-counts")
+    with shuffles_freed(spark):
+        vocabulary = build_vocabulary(store(spark, token_counts(training), counts_path))
+    delete_own(spark, counts_path)
     blocks = store(spark, word_blocks(docs, vocabulary), scratch_dir(spark, "word-blocks"), ["held_out", "slice"])
     model, totals, rarer = train(blocks.where("not held_out"), vocabulary)
     smoothed = float(np.log10(vocabulary.tokens + vocabulary.distinct + 1))
