@@ -223,7 +223,8 @@ _COUNTS = ", ".join(["place int", "word string", *(f"{name} double" for name in
 def _with_rarer(blocks: DataFrame, counts: DataFrame, fn: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``fn`` to each block and the rows of ``counts`` (word, n, shares) for the words in its list, numbered by ``at``."""
     lists = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("at", "word"))
-    known = lists.join(counts, "word").select("of_block", "at", "n", "shares")
+    # Stored, so that the files of this join are gone before the blocks are moved.
+    known = stored(lists.join(counts, "word").select("of_block", "at", "n", "shares"), "words-of-blocks")
     return blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(fn, schema)
 
 
