@@ -100,7 +100,9 @@ class StoredCertification:
         """Merge new usage events and certify again, evaluating only the periods that hold one of them."""
         last, grains = self._last(), mx.load_grains(self.registry)
         # Bounded by the calendar, not by rows.
-        days = [r.day for r in events.select(F.to_date("event_ts").alias("day")).distinct().collect()]
+        day = F.to_date("event_ts")
+        touched_days = events.select(*[period_start(day, grain).alias(grain) for grain in ("day", "week", "month")]).distinct().collect()
+        days = [r.day for r in touched_days]
         usage, revenue = merge_usage_events(self.spark, self.usage_path, events), self._revenue()
         in_own_period = usage_metrics(mx.load_definitions(self.definitions))
         groups: dict[tuple[str, bool], list[str]] = {}
@@ -111,7 +113,8 @@ class StoredCertification:
         stale = F.lit(False)
         for (grain, own), metrics in groups.items():
             # Metrics that read usage of other periods are evaluated for all periods.
-            touched = lambda day: period_start(day, grain).isin([period_start(F.lit(d), grain) for d in days]) if own else F.lit(True)
+            starts = sorted({r[grain] for r in touched_days})
+            touched = lambda day: period_start(day, grain).isin(starts) if own else F.lit(True)
             read = usage.where(touched("date_day"))
             wanted = F.col("metric").isin(metrics) & touched("period")
             fresh["governed"].append(_governed(read, revenue, self.registry, self.definitions).where(wanted))
