@@ -12,8 +12,10 @@ name throughout. Numbers and units may change freely, as small numbers often coi
 copied question passes, and so does the same question with other parameters.
 
 Of every ``STRETCH`` consecutive template words the window with the smallest hash is
-joined, which is the same one wherever the words stand. Before the join, documents
-drop windows that no item has, by a bitmap of fixed size over the benchmark's hashes.
+joined, which is the same one wherever the words stand. Windows with fewer than ``PLAIN``
+plain words, as in tables of numbers, would all look alike. They are chosen only where a
+stretch has no other, and are joined by their values too. Before the join, documents drop
+repeated windows, and those that no item has by a bitmap of fixed size over the benchmark's hashes.
 
 Items shorter than ``STRETCH`` template words are joined as a whole, by one hash. With
 fewer plain words than half of ``STRETCH`` their templates cannot be told from ordinary
@@ -42,6 +44,8 @@ WINDOW = 8
 STRETCH = 13
 #: Words either side of a joined window that can belong to the same stretch.
 _REACH = STRETCH - WINDOW
+#: Plain words that every window has in a stretch of mostly plain words.
+PLAIN = STRETCH // 2 + 1 - _REACH
 #: Size of the bitmap, in bits: 2 MB, whatever the size of the benchmark.
 FILTER_BITS = 1 << 24
 
@@ -139,13 +143,17 @@ def short_item_hashes(kinds: np.ndarray, values: np.ndarray, size: int) -> tuple
     return hashes, contents
 
 
-def chosen_windows(hashes: np.ndarray) -> np.ndarray:
-    """Whether each window has the smallest hash in some stretch of ``STRETCH`` words."""
+def stretch_hashes(kinds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash that joins each window, whether the window is the one chosen in some stretch of ``STRETCH`` words)."""
+    hashes = window_hashes(kinds)
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) > _REACH:
-        groups = sliding_window_view(hashes, _REACH + 1)
+        few = np.convolve(values == 0, np.ones(WINDOW, np.int64), "valid") < PLAIN
+        hashes = np.where(few, hashes + window_hashes(values) * np.uint64(3), hashes)
+        order = hashes >> np.uint64(1) | few.astype(np.uint64) << np.uint64(63)
+        groups = sliding_window_view(order, _REACH + 1)
         chosen[np.arange(len(groups)) + groups.argmin(axis=1)] = True
-    return chosen
+    return hashes, chosen
 
 
 _WINDOWS = "id long, hash long, kinds array<long>, values array<long>"
@@ -155,12 +163,15 @@ def _picked(
     kinds: np.ndarray, values: np.ndarray, bits: np.ndarray | None, short: list[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(hashes, kinds, values) of the windows to join, a row for each with the template words around it."""
-    hashes = window_hashes(kinds)
-    known = np.ones(len(hashes), bool) if bits is None else in_bitmap(bits, hashes)
-    if known.any():
-        at = np.flatnonzero(known & chosen_windows(hashes))
-        around = at[:, None] + np.arange(WINDOW + 2 * _REACH)
-        yield hashes[at], np.pad(kinds, _REACH)[around], np.pad(values, _REACH)[around]
+    hashes, chosen = stretch_hashes(kinds, values)
+    at = np.flatnonzero(chosen if bits is None else chosen & in_bitmap(bits, hashes))
+    if len(at):
+        width = WINDOW + 2 * _REACH
+        wide_kinds, wide_values = np.pad(kinds, _REACH), np.pad(values, _REACH)
+        content = window_hashes(wide_kinds, width)[at] + window_hashes(wide_values, width)[at] * np.uint64(5)
+        at = at[np.unique(content, return_index=True)[1]]
+        around = at[:, None] + np.arange(width)
+        yield hashes[at], wide_kinds[around], wide_values[around]
     for size in short:
         hashes, contents = short_item_hashes(kinds, values, size)
         at = np.arange(len(hashes)) if bits is None else np.flatnonzero(in_bitmap(bits, hashes))

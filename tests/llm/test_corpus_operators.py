@@ -216,6 +216,17 @@ def test_copies_of_short_questions_and_number_tables(spark):
     assert held(spark, [short, chinese, table, apples], texts) == {(0, 0), (7, 0), (1, 1), (2, 2), (5, 3)}
 
 
+def test_long_number_tables_join_by_value(spark):
+    draw = np.random.default_rng(4)
+    numbers = lambda n: " ".join(map(str, draw.integers(0, 1_000, n)))
+    table, zeros = numbers(40), "0 " * 40
+    texts = [numbers(100_000), f"{numbers(50_000)} {table} {numbers(50_000)}", "0 " * 100_000, f"total: {numbers(30)}"]
+    benchmark = [(0, table), (1, zeros)]
+    windows = templates._surroundings(templates.pa.array([0]), [texts[2]], None, []).num_rows
+    assert windows <= 2 * templates.STRETCH
+    assert held(spark, [text for _, text in benchmark], texts) == {(1, 0), (2, 1)}
+
+
 def test_numbers_of_questions_may_coincide_but_names_stay_consistent(spark):
     boxes = "Tom packs 4 boxes with 6 lamps into the van and drives to the shop."
     loaves = "The baker sells 3 loaves and 3 rolls while the old clerk counts every coin again."
