@@ -4,15 +4,15 @@ Three patterns find assignments (``password=...``), access keys and long hexadec
 strings. A conditional random field then tags every word as the beginning of a secret,
 its inside, or outside of one, from the word's shape, the shapes of its neighbours and
 a property of the whole text; the best tags come from the Viterbi recursion over the
-whole document. It is trained on what the patterns find, so it learns how secrets look
-and where they stand, and adds those that no pattern describes. Pattern spans always stay.
+whole document. It adds secrets that no pattern describes, such as keys of services with
+formats of their own. Pattern spans always stay.
 
-Training uses a bounded sample: up to ``SAMPLE`` windows of words around pattern matches and
-as many from anywhere in other documents, chosen by hash from the whole corpus.
+It is trained on ``EXAMPLES`` made-up sentences (see ``credential_examples``) and on a bounded
+sample of the corpus: up to ``SAMPLE`` different windows of words around pattern matches and
+as many from anywhere in other documents, chosen by hash from all texts.
 
-Defined results: a null text counts as empty and holds no spans. Without any pattern match
-there is nothing to learn from and the patterns decide alone. Rows that repeat are
-scanned each.
+Defined results: a null text counts as empty and holds no spans. Rows that repeat are
+scanned each. A corpus without any pattern match is tagged by what the examples teach.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricseal.llm.credential_examples import examples
 from metricseal.llm.corpus import read_texts, stored, texts_of
 
 #: Pattern, the group whose length counts, and its least length, by kind.
@@ -39,6 +40,7 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "tagged"]
 SAMPLE = 3_000
+EXAMPLES = 2_000
 #: Words either side of the middle of a training window.
 REACH = 15
 #: One in so many documents without a match offers a window.
@@ -51,12 +53,19 @@ _MAYBE = 1 << 12
 _LENGTHS = (4, 8, 12, 16, 20, 32, 48)
 _KEYWORD = re.compile(r"password|passwd|secret|token|api_?key")
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
-_MIXED = re.compile(r"[A-Za-z]\d+[A-Za-z]+\d|\d[A-Za-z]+\d+[A-Za-z]")
+_LONG_PIECE = re.compile(r"[A-Za-z0-9+/]{16,}")
+#: Places where small letters, capitals and digits follow each other.
+_SWITCH = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]")
 _HEX = re.compile(r"[0-9a-fA-F]+$")
 _SYMBOL = re.compile(r"[/+_.@-]\w")
 _WORD = re.compile(r"\S+")
 
 
+def looks_random(word: str) -> bool:
+    """Whether a long piece of ``word`` changes between letters, capitals and digits about as often as random characters."""
+    return len(word) >= 16 and any(3 * len(_SWITCH.findall(piece)) >= len(piece) for piece in _LONG_PIECE.findall(word))
+
+
 class _Shapes(dict):
     """A word's shape number, plus a flag if a pattern may match at the word."""
 
@@ -67,7 +76,7 @@ class _Shapes(dict):
             word != lower,
             core[1:] != core[1:].lower(),
             not plain and any(c in "0123456789" for c in core),
-            not plain and bool(_MIXED.search(core)),
+            looks_random(core),
             bool(_HEX.match(core)),
             "=" in word or ":" in word,
             keyword,
@@ -161,37 +170,41 @@ def fit_tags(shapes: np.ndarray, technical: np.ndarray, tags: np.ndarray, steps:
 
 
 def best_tags(model: TagModel, scores: np.ndarray) -> np.ndarray:
-    """The most likely tags of one text's words, by the Viterbi recursion."""
+    """The most likely tags of one text's words, by the Viterbi recursion.
+
+    The recursion runs only over stretches of words where a secret can gain more than the
+    tag pairs around it cost at most. All other words are certain to be outside.
+    """
     pair = model.pair
-    # A path leaves OUTSIDE only if a word gains more than the tag pairs around it can add.
     slack = pair.max() - pair[OUTSIDE, OUTSIDE]
-    gain = scores[:, 1:].max(axis=1) - scores[:, OUTSIDE] + slack
+    total = np.concatenate([[0], np.cumsum(scores[:, 1:].max(axis=1) - scores[:, OUTSIDE] + slack)])
+    # The most that any run of tagged words through each word can gain.
+    most = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+    open_words = np.concatenate([[False], most + slack > -1e-6, [False]])
+    bounds = np.flatnonzero(open_words[1:] != open_words[:-1]).reshape(-1, 2)
     tags = np.zeros(len(scores), np.int8)
-    if gain.max() + slack <= 0:
-        return tags
-    came = []
-    o, b, i = scores[0].tolist()
-    columns = pair.T.tolist()
-    for row in scores[1:].tolist():
-        step, reached = [], []
-        for (to_o, to_b, to_i), own in zip(columns, row):
-            x, y, z = o + to_o, b + to_b, i + to_i
-            if x >= y and x >= z:
-                step.append(0)
-                reached.append(x + own)
-            elif y >= z:
-                step.append(1)
-                reached.append(y + own)
-            else:
-                step.append(2)
-                reached.append(z + own)
-        o, b, i = reached
-        came.append(step)
-    last = max((o, 0), (b, -1), (i, -2))[1] * -1
-    tags[-1] = last
-    for at in range(len(came) - 1, -1, -1):
-        last = came[at][last]
-        tags[at] = last
+    for start, end in bounds.tolist():
+        stretch = scores[start:end].copy()
+        if start:
+            stretch[0] += pair[OUTSIDE]
+        if end < len(scores):
+            stretch[-1] += pair[:, OUTSIDE]
+        tags[start:end] = _best_path(pair, stretch)
+    return tags
+
+
+def _best_path(pair: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The tags with the highest sum of ``scores`` and ``pair`` scores; equal sums take the smaller tag."""
+    came = np.zeros(scores.shape, np.int8)
+    reached = scores[0]
+    for i in range(1, len(scores)):
+        ways = reached[:, None] + pair
+        came[i] = ways.argmax(axis=0)
+        reached = ways.max(axis=0) + scores[i]
+    tags = np.zeros(len(scores), np.int8)
+    tags[-1] = reached.argmax()
+    for i in range(len(scores) - 1, 0, -1):
+        tags[i - 1] = came[i, tags[i]]
     return tags
 
 
@@ -231,8 +244,16 @@ def _training_window(text: str) -> tuple[bool, int, list[int], list[int]] | None
     return bool(spans), technical, pad(shapes, _EDGE), pad(tags, OUTSIDE)
 
 
-def train_tagger(docs: DataFrame) -> TagModel | None:
-    """A model trained on windows from all of ``docs``, or None without any pattern match."""
+def _example_windows() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(shapes, technical, tags) of the made-up examples, spread over all kinds of text."""
+    rows = list(examples(EXAMPLES, REACH))
+    shapes = np.array([[_SHAPES[word] & (_MAYBE - 1) for word in words] for words, _ in rows])
+    tags = np.array([[BEGIN if at == i else OUTSIDE for i in range(len(words))] for words, at in rows])
+    return shapes, np.arange(len(rows)) // 2 % 4, tags
+
+
+def train_tagger(docs: DataFrame) -> TagModel:
+    """A model trained on the examples and on windows from all of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,14 +267,13 @@ def train_tagger(docs: DataFrame) -> TagModel | None:
     schema = "found boolean, technical int, shapes array<int>, tags array<int>"
     windows = stored(docs.select("text").mapInArrow(run, schema), "secret-windows")
     some = [
-        windows.where(F.col("found") == found).orderBy(F.xxhash64("shapes", "tags"), "technical").limit(SAMPLE).toArrow()
+        windows.where(F.col("found") == found).distinct().orderBy(F.xxhash64("shapes", "tags"), "technical").limit(SAMPLE).toArrow()
         for found in (True, False)
     ]
-    if not some[0].num_rows:
-        return None
     table = pa.concat_tables(some)
-    wide = lambda name: np.array(table[name].to_pylist(), np.int64)
-    return fit_tags(wide("shapes"), wide("technical"), wide("tags"))
+    made_up = dict(zip(("shapes", "technical", "tags"), _example_windows()))
+    joined = lambda name: np.concatenate([made_up[name], np.array(table[name].to_pylist(), np.int64).reshape(-1, *made_up[name].shape[1:])])
+    return fit_tags(joined("shapes"), joined("technical"), joined("tags"))
 
 
 def _listed(spans: list[tuple[int, int, int]]) -> str:
@@ -273,7 +293,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         shapes, technical, maybe = word_shapes(text)
         base = pattern_spans(text) if maybe else []
         added = []
-        if shared.value is not None and len(shapes):
+        if len(shapes):
             added = tagged_spans(text, best_tags(shared.value, shared.value.scores(shapes, technical)), base)
         kinds = [kind for _, kind, _ in base]
         digest = hashlib.sha256(_listed(base).encode()).hexdigest()

@@ -7,6 +7,8 @@ them are invented for the tests.
 import hashlib
 import math
 import os
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -102,6 +104,37 @@ def test_best_tags_match_every_path():
         assert total(credentials.best_tags(model, scores)) == pytest.approx(max(map(total, paths)))
 
 
+def test_best_tags_of_long_texts_match_one_recursion():
+    draw = np.random.default_rng(6)
+    for _ in range(20):
+        model = credentials.TagModel(np.zeros((3, 1, 3)), np.zeros((4, 3)), draw.normal(size=(3, 3)))
+        scores = draw.normal(size=(300, 3)) + np.array([4, 0, 0]) * (draw.random((300, 1)) < 0.9)
+        assert (credentials.best_tags(model, scores) == credentials._best_path(model.pair, scores)).all()
+
+
+def test_credentials_of_formats_without_a_pattern(spark):
+    """Made-up keys in formats that neither the patterns nor the training examples hold."""
+    draw = random.Random(7)
+    drawn = lambda n, characters=string.ascii_letters + string.digits: "".join(draw.choices(characters, k=n))
+    forms = [
+        lambda: "ghp_" + drawn(36),
+        lambda: "sk_live_" + drawn(24),
+        lambda: f"xoxb-{drawn(12, string.digits)}-{drawn(24)}",
+        lambda: "AIza" + drawn(35),
+        lambda: f"eyJ{drawn(30)}.eyJ{drawn(50)}.{drawn(43)}",
+    ]
+    rows, want = [], {}
+    for i in range(200):
+        before, key = prose(i, 5 + i), forms[i % 5]()
+        rows.append((i, f"{before} {key} {prose(i + 1, 50)}"))
+        want[i] = f"tagged:{len(before) + 1}:{len(before) + 1 + len(key)}"
+    harmless = "See https://example.com/news/2024-05-01?id=1234 or write to a.smith42@mail3.example.org about report_final_v2.pdf"
+    rows += [(1_000 + i, f"{prose(i, 30)} {harmless} {prose(i, 30)} getUserNameById(7) +44-20-555-0100") for i in range(100)]
+    got = {r.doc_id: r.spans for r in credentials.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(got[i] == span for i, span in want.items()) >= 180
+    assert not any(got[i] for i in got if i >= 1_000)
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(i, prose(i, 40) if i % 2 else prose(i, 40).upper().replace(" ", "!! ")) for i in range(300)] + [(900, None)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
