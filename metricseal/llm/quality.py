@@ -148,6 +148,11 @@ def score_statistics(rows: DataFrame, model: Discriminant) -> DataFrame:
     return map_batches(rows.select("doc_id", "x"), run, "doc_id long, score double")
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, label) of the documents that are not held out."""
+    return labels.select("doc_id", F.col("quality").alias("label")).where(fold_of(F.col("doc_id"), FOLDS) != 0)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``docs`` (doc_id, text).
 
@@ -155,8 +160,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
     documents, one fold in five by id, are never used.
     """
     statistics = stored(with_statistics(docs), "text-statistics")
-    known = labels.select("doc_id", F.col("quality").alias("label")).where(fold_of(F.col("doc_id"), FOLDS) != 0)
-    model = fit_discriminant(statistics.join(known, "doc_id"), shrinkage)
+    model = fit_discriminant(statistics.join(training_labels(labels), "doc_id"), shrinkage)
     return score_statistics(statistics, model).select(
         "doc_id",
         (fold_of(F.col("doc_id"), FOLDS) == 0).alias("held_out"),
@@ -171,7 +175,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` that are not predicted to be poor."""
-    scores = quality_scores(docs, read_table(spark, data_dir, "labels"))
-    poor = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that are not predicted to be poor.
+
+    Every row is judged by its own text, also where ids are null or repeated.
+    """
+    known = training_labels(read_table(spark, data_dir, "labels"))
+    model = fit_discriminant(with_statistics(docs).join(known, "doc_id"))
+
+    def good(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(model.scores(np.stack([text_statistics(t) for t in texts_of(batch)])) >= THRESHOLD))
+
+    return map_batches(docs, good, docs.schema)

@@ -112,7 +112,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays."""
-    groups = near_duplicate_groups(docs)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near duplicates: of each group the document with the smallest id stays.
+
+    Rows are told apart by id and text, so rows that share an id are judged each. Of rows
+    with equal id and text one stays. Null ids come after all others.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = docs.select(key.alias("row_key"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("row_key")).alias("place")).distinct()
+    first = groups.join(ids, "row_key").groupBy("component_id").agg(F.min("place").alias("place"))
+    kept = stored(first.select("place.row_key"), "kept-documents")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), key.alias("row_key"))
+    return whole.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")

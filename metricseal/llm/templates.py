@@ -282,6 +282,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark_questions(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark question."""
-    held = benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(held, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no benchmark question; rows are judged by their text, whatever their ids."""
+    key = F.xxhash64("text")
+    held = benchmark_matches(docs.select(key.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    held = held.select(F.col("doc_id").alias("text_key")).distinct()
+    return docs.join(held, key == held.text_key, "left_anti")
