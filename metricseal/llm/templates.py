@@ -285,5 +285,6 @@ def without_benchmark_questions(spark: SparkSession, docs: DataFrame, data_dir:
     """The rows of ``docs`` that hold no benchmark question; rows are judged by their text, whatever their ids."""
     key = F.xxhash64("text")
     held = benchmark_matches(docs.select(key.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    held = held.select(F.col("doc_id").alias("text_key")).distinct()
+    # Stored, so that its size is known and a short list is broadcast instead of moving all texts.
+    held = stored(held.select(F.col("doc_id").alias("text_key")).distinct(), "contaminated-texts")
     return docs.join(held, key == held.text_key, "left_anti")
