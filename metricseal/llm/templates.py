@@ -144,16 +144,21 @@ def short_item_hashes(kinds: np.ndarray, values: np.ndarray, size: int) -> tuple
 
 
 def stretch_hashes(kinds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash that joins each window, whether the window is the one chosen in some stretch of ``STRETCH`` words)."""
+    """(hash that joins each window, whether it has few plain words)."""
     hashes = window_hashes(kinds)
+    few = np.convolve(values == 0, np.ones(WINDOW, np.int64), "valid") < PLAIN if len(hashes) else np.zeros(0, bool)
+    if few.any():
+        hashes = np.where(few, hashes + window_hashes(values) * np.uint64(3), hashes)
+    return hashes, few
+
+
+def chosen_windows(hashes: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Whether each window is the one to join in some stretch of ``STRETCH`` words."""
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) > _REACH:
-        few = np.convolve(values == 0, np.ones(WINDOW, np.int64), "valid") < PLAIN
-        hashes = np.where(few, hashes + window_hashes(values) * np.uint64(3), hashes)
-        order = hashes >> np.uint64(1) | few.astype(np.uint64) << np.uint64(63)
-        groups = sliding_window_view(order, _REACH + 1)
+        groups = sliding_window_view(hashes >> np.uint64(1) | few.astype(np.uint64) << np.uint64(63), _REACH + 1)
         chosen[np.arange(len(groups)) + groups.argmin(axis=1)] = True
-    return hashes, chosen
+    return chosen
 
 
 _WINDOWS = "id long, hash long, kinds array<long>, values array<long>"
@@ -163,8 +168,9 @@ def _picked(
     kinds: np.ndarray, values: np.ndarray, bits: np.ndarray | None, short: list[int]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(hashes, kinds, values) of the windows to join, a row for each with the template words around it."""
-    hashes, chosen = stretch_hashes(kinds, values)
-    at = np.flatnonzero(chosen if bits is None else chosen & in_bitmap(bits, hashes))
+    hashes, few = stretch_hashes(kinds, values)
+    known = np.ones(len(hashes), bool) if bits is None else in_bitmap(bits, hashes)
+    at = np.flatnonzero(known & chosen_windows(hashes, few)) if known.any() else []
     if len(at):
         width = WINDOW + 2 * _REACH
         wide_kinds, wide_values = np.pad(kinds, _REACH), np.pad(values, _REACH)
