@@ -72,24 +72,15 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Distinct non-null child keys that no parent row holds.
-
-    Child keys are deduplicated map-side first, so a key that holds a third of
-    all child rows reaches the shuffle as one row per task.
-    """
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.select(column).where(F.col(column).isNotNull()).distinct().join(keys, column, "left_anti")
-
-
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows with a non-null key that no parent row holds, repeats kept.
 
-    The rows are found by a semi-join with the orphan keys. That key set is
-    usually small, so adaptive execution broadcasts it after measuring, and
-    the child rows are then filtered where they lie instead of being shuffled.
+    Only the parent's keys are held in memory. Child rows stream past them unsorted, and
+    adaptive execution can deal the rows of a very frequent key to several tasks.
     """
-    return child.join(orphan_keys(child, column, parent, parent_column), column, "left_semi").select(*child.columns)
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+    rows = child.where(F.col(column).isNotNull())
+    return rows.join(keys.hint("shuffle_hash"), column, "left_anti").select(*child.columns)
 
 
 def relationship_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_certificates_read_stored_tables_only(spark, sf001):
     assert "Exchange" not in plan and "usage_events" not in plan
     gold_plan = _plan(run.golden_values)
     assert "usage_events.parquet" not in gold_plan
+
+
+def _plan_of_large_tables(spark, job, data_dir) -> str:
+    """The plan as it is where no table is small enough to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(job(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_relationship_check_never_gathers_the_rows_of_a_key(spark, sf001):
+    plan = _plan_of_large_tables(spark, q.check_relationships, sf001)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
