@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from metricseal.operators.metrics import active_users_view
 from metricseal.plans import queries as q
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -94,3 +95,13 @@ def _plan_of_large_tables(spark, job, data_dir) -> str:
 def test_relationship_check_never_gathers_the_rows_of_a_key(spark, sf001):
     plan = _plan_of_large_tables(spark, q.check_relationships, sf001)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_usage_view_groups_by_user_only_to_build_the_fact(spark, sf001):
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(q.metric_view_active_users(spark, sf001)))
+    assert len([k for k in keys if "user_id" in k]) == 2  # before and after the shuffle
+
+
+def test_usage_view_counts_users_of_repeated_rows_once(spark):
+    rows = spark.sql("select id % 3 as user_id, date'2026-01-01' as date_day, 1L as storage_bytes_day from range(7)")
+    assert [r.active_users for r in active_users_view(rows).collect()] == [3]
