@@ -138,12 +138,18 @@ def cohort_retention(users: DataFrame, usage_fact: DataFrame, start: dt.date, en
 
 
 def arrived_events(usage_events: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each event once, with its day and its earliest arrival; events never logged are left out."""
-    first = arrivals.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"))
-    # Rows that share an event id are copies, so the smallest row is the event.
-    once = usage_events.groupBy("event_id").agg(F.min(F.struct("event_ts", "user_id", "storage_bytes")).alias("e"))
-    return once.join(first, "event_id").select(
-        "event_id", F.to_date("e.event_ts").alias("event_date"), "e.user_id", "e.storage_bytes", "arrived_at"
+    """Each event once, with its day and its earliest arrival; events never logged are left out.
+
+    Events and deliveries meet in one grouping by event id, so neither is sorted for a join.
+    Rows that share an event id are copies, so the smallest value of a column is the event's.
+    """
+    both = usage_events.select("event_id", "event_ts", "user_id", "storage_bytes").unionByName(
+        arrivals.select("event_id", "arrived_at"), allowMissingColumns=True
+    )
+    columns = ("event_ts", "user_id", "storage_bytes", "arrived_at")
+    once = both.where("event_id is not null").groupBy("event_id").agg(*[F.min(c).alias(c) for c in columns])
+    return once.where("event_ts is not null and arrived_at is not null").select(
+        "event_id", F.to_date("event_ts").alias("event_date"), "user_id", "storage_bytes", "arrived_at"
     )
 
 
@@ -154,23 +160,17 @@ def late_arrival_profile(arrived: DataFrame) -> DataFrame:
     per day. Its steps are cut by calendar date and joined on the date of arrival,
     so no event is compared with another event.
     """
-    begun = arrived.groupBy("event_date").agg(F.min("arrived_at").alias("since"))
+    begun = arrived.groupBy("event_date").agg(F.min("arrived_at").alias("since"), F.max("arrived_at").alias("last"))
     # One row per day: a table bounded by dates, ordered in one place.
     by_time = Window.orderBy("since", "event_date")
+    end = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     steps = begun.select(
-        "since", F.lead("since").over(by_time).alias("until"), F.max("event_date").over(by_time).alias("latest")
-    )
-    final = arrived.agg(F.max("arrived_at").alias("end")).withColumn("one", F.lit(1))
-    steps = (
-        steps.withColumn("one", F.lit(1))
-        .join(final, "one")
-        .select("since", F.coalesce("until", "end").alias("until"), "latest")
-        .select("*", F.explode(F.sequence(F.to_date("since"), F.to_date("until"), F.expr("interval 1 day"))).alias("arrival_date"))
-    )
+        "since", F.coalesce(F.lead("since").over(by_time), end).alias("until"), F.max("event_date").over(by_time).alias("latest")
+    ).select("*", F.explode(F.sequence(F.to_date("since"), F.to_date("until"), F.expr("interval 1 day"))).alias("arrival_date"))
     # An event stays in the left join once: the steps do not overlap.
     moment = F.col("arrived_at")
     seen = arrived.withColumn("arrival_date", F.to_date("arrived_at")).alias("a").join(
-        steps.alias("s"),
+        F.broadcast(steps).alias("s"),
         (F.col("a.arrival_date") == F.col("s.arrival_date")) & (moment > F.col("since")) & (moment <= F.col("until")),
         "left",
     )

@@ -105,3 +105,9 @@ def test_usage_view_groups_by_user_only_to_build_the_fact(spark, sf001):
 def test_usage_view_counts_users_of_repeated_rows_once(spark):
     rows = spark.sql("select id % 3 as user_id, date'2026-01-01' as date_day, 1L as storage_bytes_day from range(7)")
     assert [r.active_users for r in active_users_view(rows).collect()] == [3]
+
+
+@pytest.mark.parametrize("job", [q.late_arrival_profile, q.usage_restatements], ids=lambda j: j.__name__)
+def test_events_meet_their_arrivals_without_sorting(spark, sf001, job):
+    plan = _plan_of_large_tables(spark, job, sf001)
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
