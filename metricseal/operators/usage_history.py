@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP = dt.timedelta(minutes=30)
@@ -16,7 +16,8 @@ def usage_sessions(usage_events: DataFrame, gap: dt.timedelta = SESSION_GAP) ->
 
     Events of one time slot as long as the gap always share a session. So each user's
     events are first folded into slots, partly before the shuffle, and only slots are put
-    in order. A user with any number of events has at most one row per slot there.
+    in order. A user with any number of events has at most one row per slot there. Sessions
+    are read off that order, from their first and last slots, without grouping slots again.
     Events that share an event_id count once; those without a user belong to no session.
     """
     slot = F.window("event_ts", f"{gap // dt.timedelta(microseconds=1)} microseconds").start
@@ -24,11 +25,32 @@ def usage_sessions(usage_events: DataFrame, gap: dt.timedelta = SESSION_GAP) ->
         F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count_distinct("event_id").alias("events")
     )
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    apart = F.col("first") - F.lag("last").over(in_order) > F.lit(gap)
-    joined = slots.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("session", F.sum("starts").over(in_order))
-    return joined.groupBy("user_id", "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events")
-    ).drop("session")
+    starts = F.col("first") - F.lag("last").over(in_order) > F.lit(gap)
+    ends = F.lead("first").over(in_order) - F.col("last") > F.lit(gap)
+    so_far = F.sum("events").over(in_order)
+    edges = slots.select(
+        "user_id",
+        "slot",
+        "first",
+        "last",
+        F.coalesce(starts, F.lit(True)).alias("starts"),
+        F.coalesce(ends, F.lit(True)).alias("ends"),
+        (so_far - F.col("events")).alias("before"),
+        so_far.alias("so_far"),
+    ).where("starts or ends")
+
+    def at_start(column: str) -> Column:
+        """The value in the session's first slot: the row's own, or that of the edge before it."""
+        return F.when(F.col("starts"), F.col(column)).otherwise(F.lag(column).over(in_order))
+
+    sessions = edges.select(
+        "user_id",
+        at_start("first").alias("session_start"),
+        F.col("last").alias("session_end"),
+        (F.col("so_far") - at_start("before")).alias("events"),
+        "ends",
+    )
+    return sessions.where("ends").drop("ends")
 
 
 def active_user_movements(usage_fact: DataFrame, days: int = AUDIENCE_DAYS) -> DataFrame:

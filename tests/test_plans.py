@@ -111,3 +111,8 @@ def test_usage_view_counts_users_of_repeated_rows_once(spark):
 def test_events_meet_their_arrivals_without_sorting(spark, sf001, job):
     plan = _plan_of_large_tables(spark, job, sf001)
     assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
+def test_sessions_are_read_off_ordered_slots(spark, sf001):
+    above_order = _plan(q.usage_sessions(spark, sf001)).split("Window")[0]
+    assert "Aggregate" not in above_order
